@@ -6,6 +6,8 @@ import glob
 import math
 import os
 
+import datetime
+
 import duckdb
 import pandas as pd
 
@@ -28,6 +30,8 @@ def _normalise(frame: pd.DataFrame) -> list[tuple]:
                 out.append(None)
             elif isinstance(v, pd.Timestamp):
                 out.append(v.tz_localize(None) if v.tzinfo else v)
+            elif isinstance(v, datetime.date):
+                out.append(pd.Timestamp(v))
             elif hasattr(v, "item") and not isinstance(v, (str, bytes)):
                 out.append(v.item())
             elif isinstance(v, float):
