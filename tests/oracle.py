@@ -28,7 +28,7 @@ def _normalise(frame: pd.DataFrame) -> list[tuple]:
         for v in rec:
             if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
                 out.append(tuple(v))
-            elif v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+            elif v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
                 out.append(None)
             elif isinstance(v, pd.Timestamp):
                 out.append(v.tz_localize(None) if v.tzinfo else v)
