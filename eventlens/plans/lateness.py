@@ -116,10 +116,11 @@ def run_late_rows_by_window(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def run_late_rows_by_watermark(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Late rows (own time below the watermark); on-time rows go to the main output."""
-    w = with_watermark(_readings(spark, tables_dir), "epoch_ms", 1).withColumn("_late", late_by_time("epoch_ms"))
+    w = with_watermark(_readings(spark, tables_dir), "epoch_ms", 1).withColumn(
+        "output", F.when(late_by_time("epoch_ms"), "late").otherwise("main"))
     out = out_dir or work_dir(spark, "late_rows_by_watermark")
-    w.write.mode("overwrite").partitionBy("_late").parquet(out)
-    return spark.read.parquet(out).where(F.col("_late")).select(*READING_COLS)
+    w.write.mode("overwrite").partitionBy("output").parquet(out)
+    return spark.read.parquet(out).where(F.col("output") == "late").select(*READING_COLS)
 
 
 def run_allowed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,27 +68,22 @@ def parse_delimited(lines: DataFrame, schema: list[tuple[str, str]], sep: str =
     """Split lines on ``sep``, trim each field and cast by position to ``schema`` ``[(name, type)]``.
 
     Empty fields become null. A line with fewer fields than the schema, or a non-empty field
-    that does not cast, is rejected. Extra fields are ignored.
+    that does not cast, is rejected. Extra fields are ignored; other input columns pass through.
     """
     parts = F.split(F.col("line"), sep, -1)
-    cols, bad = [], F.lit(False)
-    for i, (name, typ) in enumerate(schema):
-        raw = F.trim(_field(parts, i))
-        text = F.when(raw != "", raw)
-        value = text if typ == "string" else F.expr(f"try_cast(`_f{i}` AS {typ})")
-        cols.append((name, text, value, typ))
-    staged = lines.select("*", *[c[1].alias(f"_f{i}") for i, c in enumerate(cols)])
-    for i, (name, text, value, typ) in enumerate(cols):
-        if typ != "string":
-            bad = bad | (F.col(f"_f{i}").isNotNull() & F.expr(f"try_cast(`_f{i}` AS {typ})").isNull())
-    reason = F.when(F.col("line").isNull() | (F.size(F.split(F.col("line"), sep, -1)) < len(schema)), "too few fields").when(bad, "bad value")
-    typed = staged.select(
-        "line", "arrival_seq", reason.alias("reason"),
-        *[(F.col(f"_f{i}") if c[3] == "string" else F.expr(f"try_cast(`_f{i}` AS {c[3]})")).alias(c[0]) for i, c in enumerate(cols)],
-    )
-    names = [c[0] for c in cols]
-    accepted = typed.where(F.col("reason").isNull()).select(*names, "arrival_seq") if "arrival_seq" not in names else \
-        typed.where(F.col("reason").isNull()).select(*names)
-    rejected = typed.where(F.col("reason").isNotNull()).select(*REJECT_COLS) if "arrival_seq" in lines.columns else \
-        typed.where(F.col("reason").isNotNull()).select("line", "reason")
+    names = [n for n, _ in schema]
+    staged = lines.select("*", *[
+        F.when(F.trim(_field(parts, i)) != "", F.trim(_field(parts, i))).alias(f"_f{i}") for i in range(len(schema))
+    ])
+    typed = [F.col(f"_f{i}") if t == "string" else F.expr(f"try_cast(`_f{i}` AS {t})") for i, (_, t) in enumerate(schema)]
+    bad = F.lit(False)
+    for i, (_, t) in enumerate(schema):
+        if t != "string":
+            bad = bad | (F.col(f"_f{i}").isNotNull() & typed[i].isNull())
+    reason = F.when(F.col("line").isNull() | (F.size(parts) < len(schema)), "too few fields").when(bad, "bad value")
+    passthrough = [c for c in lines.columns if c != "line" and c not in names]
+    out = staged.select("line", *passthrough, reason.alias("reason"), *[v.alias(n) for v, n in zip(typed, names)])
+    accepted = out.where(F.col("reason").isNull()).select(*names, *passthrough)
+    keep = [c for c in ("arrival_seq",) if c in names or c in passthrough]
+    rejected = out.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
     return accepted, rejected
