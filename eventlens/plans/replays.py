@@ -132,3 +132,43 @@ def run_hot_items_search_documents(spark: SparkSession, tables_dir: str, work: s
     docs = hot_items_documents(consumed)
     stores.index_documents(docs.select("document", "window_end", "ranking"), f"{base}/index")
     return spark.read.parquet(f"{base}/index").select("window_end", "ranking", "document")
+
+
+def hot_urls(lines: DataFrame, n: int = 5, size_s: int = 60, slide_s: int = 5, disorder_s: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The ``n`` most requested URLs per sliding window of an out-of-order access log.
+
+    A line counts in a window only while no earlier-arrived line has a time at or past the
+    window end plus ``disorder_s``. Returns ``(ranking, rejected lines)``.
+    """
+    from eventlens.sources.ingest import parse_access_log
+
+    accepted, rejected = parse_access_log(tables.deliveries(lines))
+    hits = accepted.select("url", F.unix_seconds("ts").alias("t"), "arrival_seq")
+    pairs = open_window_pairs(hits, "t", size_s, slide_s, disorder_s)
+    counts = pairs.groupBy("_end", "url").agg(F.count(F.lit(1)).alias("hits")).withColumn(
+        "window_end", F.timestamp_seconds("_end"))
+    ranked = top_n(counts, ["window_end"], [F.col("hits").desc(), F.col("url").asc()], n)
+    return ranked.select("window_end", "url", "hits", "rnk"), rejected
+
+
+def run_hot_urls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank URLs; rejected lines are set aside with their arrival_seq."""
+    ranking, rejected = hot_urls(tables.read(prepare(spark), tables_dir, "access_log_lines"))
+    out = out_dir or work_dir(spark, "hot_urls")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return ranking
+
+
+# Reference SQL for hot_urls (DuckDB).
+HOT_URLS_SQL = """
+WITH p AS (SELECT arrival_seq, string_split(regexp_replace(line, '[ \\t\\n\\r\\f\\v]+$', ''), ' ') AS f
+           FROM (SELECT DISTINCT * FROM access_log_lines)),
+a AS (SELECT arrival_seq, f[7] AS url, epoch(try_strptime(f[4], '%d/%m/%Y:%H:%M:%S'))::BIGINT AS t FROM p
+      WHERE len(f) >= 7 AND try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL),
+w AS (SELECT *, max(t) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM a),
+x AS (SELECT (t // 5 + 1 + k) * 5 AS e, url, pm FROM w, range(0, 12) r(k)),
+c AS (SELECT e, url, count(*) AS hits FROM x WHERE pm IS NULL OR e > pm - 1 GROUP BY ALL)
+SELECT epoch_ms(e * 1000) AS window_end, url, hits,
+       CAST(row_number() OVER (PARTITION BY e ORDER BY hits DESC, url) AS INTEGER) AS rnk
+FROM c QUALIFY rnk <= 5
+"""
