@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import checkpoint_root
+from eventlens.session import work_dir
 
 # Bytes for ``bytes.translate``. Multi-byte UTF-8 characters only use bytes from 0x80 up, so
 # ASCII rules can be applied to encoded text without decoding it.
@@ -38,9 +38,13 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and go on from the stored rows."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once as a table in the shared checkpoint folder, and go on from there.
+
+    Unlike a checkpoint it is compressed, and later plans don't inherit this one's constraints.
+    """
+    path = work_dir(df.sparkSession, "steps")
+    df.write.parquet(f"{path}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/rows")
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:

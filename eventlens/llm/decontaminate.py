@@ -97,7 +97,7 @@ def find_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_i
     letters = sized.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-letters // (4 * block_words)))
     found = docs.select(
-        F.struct(F.lit(0).alias(""), *[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("rest"),
+        F.struct(F.lit(0).alias("_" * (1 + max(map(len, docs.columns)))), *[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("rest"),
         F.col(f"`{text_col}`").alias("text"),
         F.lit(0).cast("long").alias("n_words"),
         F.expr(f"cast(array() as {_HITS})").alias("hits"),
