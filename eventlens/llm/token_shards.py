@@ -23,7 +23,8 @@ from eventlens.session import work_dir
 
 END_ID = 1
 SHARD_BYTES = 8 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # about 200 MB
+MARK = "<|endoftext|>"
 SAMPLED = 64
 SHARD = "part int, seq int, first long, n_ids long, width int, ids binary, doc_ids array<long>, low_bits int, low binary, high binary"
 
@@ -43,19 +44,39 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode words in long runs, which costs far less than one call a word.
+
+        A special token, which no other text can give, marks where each word ends. Words of ASCII
+        letters need no normalising but lower case, so they go straight to the merges.
+        """
+        mark, kind = self.tokenizer.token_to_id(MARK), np.dtype(f"<u{self.width}")
+        for word in new:
+            if word.isascii() and word.isalpha():
+                self.known[word] = b"".join([x.id.to_bytes(self.width, "little") for x in self.merge(word.lower())])
+        new = [w for w in new if not (w.isascii() and w.isalpha())]
+        alone = [w for w in new if MARK in w or mark is None]
+        new = [w for w in new if MARK not in w] if mark is not None else []
+        runs = [new[i : i + 2000] for i in range(0, len(new), 2000)]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast([MARK.join(r) + MARK for r in runs], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, kind)
+            ends, data, start = np.flatnonzero(ids == mark) * self.width, ids.tobytes(), 0
+            for word, end in zip(run, ends.tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end + self.width
+        for word in alone:
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, kind).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        known, kind = self.known, np.dtype(f"<u{self.width}")
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
         parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({w for words in parts for w in words if w not in known})
-        for i in range(0, len(new), 10_000):
-            block = new[i : i + 10_000]
-            for word, found in zip(block, self.tokenizer.encode_batch_fast(block, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, kind).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in parts]
+        found = [list(map(self.known.get, words)) for words in parts]
+        self._learn(list({w for words, ids in zip(parts, found, strict=True) if None in ids for w, x in zip(words, ids, strict=True) if x is None}))
+        return [b"".join(map(self.known.__getitem__, words) if None in ids else ids) for words, ids in zip(parts, found, strict=True)]
 
 
 @lru_cache(1)
