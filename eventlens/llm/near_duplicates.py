@@ -6,8 +6,10 @@ all bins of a band share a bucket. A bucket sends each member to a few centres o
 grow with the members, not with their square; every pair is confirmed on its full shingle sets.
 
 A star can miss a link between two members that are both unlike the centre. So buckets whose
-members are not all connected go through further rounds with new centres, until each bucket is
-connected or every pair between its components has been compared.
+members are not all connected go through further rounds. Then new centres come from the bucket's
+leading component, and only members outside it meet them. Buckets of up to ``SMALL`` members are
+compared in full. In a larger one, a set outside the leading component is missed if none of the
+centres links to it, though some other member would.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ BINS = BANDS * ROWS
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # For each empty bin, the order in which it asks the others for a value.
 ORDER = np.random.default_rng(7).permuted(np.tile(np.arange(BINS, dtype=np.uint16), (BINS, 1)), axis=1)
-CENTRES = 48  # of a large bucket in each round after the first
-SMALL = 64  # members of a bucket that is settled in one round, so at most as many pairs for each
+CENTRES = (1, 4, 16)  # of a large bucket, by round
+SMALL = 64  # members of a bucket that is compared in full, so a set meets fewer than that there
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -106,35 +108,36 @@ def linked_sets(signed: DataFrame, docs: DataFrame, text_col: str, size: int, pe
     members = sets.select("set_id", "n", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
     active = settle(members.join(shared, "key"))
-    chosen = sets.select("set_id", "row").join(active.select("set_id").distinct(), "set_id")
-    texts = settle(numbered(docs, "row").select("row", F.col(text_col).alias("text")).join(chosen, "row").select("set_id", "text"))
     nodes = settle(active.groupBy("set_id").agg(F.first("n").alias("n")).withColumn("root", F.col("set_id")))
-    tested = None
-    for turn in range(1 << 30):
-        # Each mask puts the sets in another order; the first of each order is a centre.
-        masks = [int(x) for x in np.random.default_rng(turn).integers(0, 1 << 62, CENTRES)] if turn else [0]
+    chosen = sets.select("set_id", "row").join(nodes.select("set_id"), "set_id")
+    texts = settle(numbered(docs, "row").select("row", F.col(text_col).alias("text")).join(chosen, "row").select("set_id", "text"))
+    for turn, count in enumerate(CENTRES):
         rows = active.join(nodes.select("set_id", "root"), "set_id")
-        centres = F.array_distinct(F.array(*[F.min(F.col("set_id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]))
-        split = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"), centres.alias("centres"))
-        rows = settle(rows.join(split.where("low < high").select("key", "size", "centres"), "key"))
+        split = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high").select("key", "low", "size")
+        rows = settle(rows.join(split, "key"))
         if rows.isEmpty():
-            return nodes.where("set_id != root").select("set_id", "root")
-        large = F.lit(True) if turn == 0 else F.col("size") > SMALL
-        other = nodes.select(F.col("set_id").alias("centre"), F.col("root").alias("root_c"), F.col("n").alias("n_c"))
-        pairs = rows.where(large).select(F.explode("centres").alias("centre"), "set_id", "root", "n").distinct().join(other, "centre")
+            break
+        outside = rows.where("root != low")
+        large = F.col("size") > (SMALL if turn else 0)
+        # Each mask puts the leading component in another order; the first of each is a centre.
+        masks = np.random.default_rng(turn).integers(0, 1 << 62, count).tolist()
+        first = [F.min(F.when(F.col("root") == F.col("low"), F.col("set_id").bitwiseXOR(F.lit(m)))).bitwiseXOR(F.lit(m)) for m in masks]
+        centres = rows.where(large).groupBy("key").agg(F.array_distinct(F.array(*first)).alias("centres"))
+        pairs = outside.join(centres, "key").select(F.explode("centres").alias("centre"), "set_id")
         if turn:
-            few = rows.where(~large).select("key", "set_id", "root", "n")
-            pairs = pairs.unionByName(few.join(few.toDF("key", "centre", "root_c", "n_c"), "key").where("set_id < centre").drop("key"))
-        near = f"root != root_c and 100 * least(n, n_c) >= {percent} * greatest(n, n_c)"
-        pairs = pairs.where(near).select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct()
-        pairs = settle(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs)
-        tested = tested.union(pairs) if tested else pairs
+            pairs = pairs.union(outside.where(~large).join(rows.where(~large).select("key", F.col("set_id").alias("centre")), "key").select("centre", "set_id"))
+        pairs = pairs.where("centre != set_id").distinct()
+        for end in ("set_id", "centre"):
+            pairs = pairs.join(nodes.select(F.col("set_id").alias(end), F.col("root").alias(f"root_{end}"), F.col("n").alias(f"n_{end}")), end)
+        near = f"root_set_id != root_centre and 100 * least(n_set_id, n_centre) >= {percent} * greatest(n_set_id, n_centre)"
+        pairs = settle(pairs.where(near).select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct())
         links = confirmed(pairs, texts, size, percent)
         for end in "ab":
             links = links.join(nodes.select(F.col("set_id").alias(end), F.col("root").alias(f"root_{end}")), end)
         merged = components(links.select("root_a", "root_b"))
         nodes = settle(nodes.join(merged.withColumnRenamed("root", "new"), F.col("root") == F.col("node"), "left").select("set_id", "n", F.coalesce("new", "root").alias("root")))
-        active = rows.where(large & ~F.array_contains("centres", F.col("set_id")) if turn else ~F.array_contains("centres", F.col("set_id"))).select("key", "set_id", "n")
+        active = rows.where(large).select("key", "set_id", "n")
+    return nodes.where("set_id != root").select("set_id", "root")
 
 
 def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
