@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.functions.space import strip_space
+
 MS_PER_S = 1000
 S_PER_DAY = 86400
 
@@ -35,8 +37,8 @@ def utc_day_of_millis(epoch_ms: str | Column) -> Column:
 
 def parse_whole_seconds(text: str | Column) -> Column:
     """Decimal text of whole epoch seconds, trimmed; null when it does not parse."""
-    t = F.trim(col_(text))
-    return F.when(t.rlike("^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
+    t = strip_space(col_(text))
+    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def floor_to(value: str | Column, step: int) -> Column:

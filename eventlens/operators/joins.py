@@ -1,7 +1,7 @@
 """Lookups and joins: broadcast dimensions, as-of (versioned) lookups, range gates.
 
-A dimension is broadcast only after its row count is checked against a bound; above the bound
-the same join runs as a shuffle join. As-of lookups turn the versions of each key into
+Adaptive execution broadcasts a dimension when its measured size in bytes allows, and shuffles both
+sides otherwise. As-of lookups turn the versions of each key into
 validity intervals ``[from, until)``, so each fact row matches at most one version with an
 equi-join on the key plus a range condition, and no fact row is ever multiplied.
 """
@@ -13,14 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows (counted once)."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """One row per key: ``value`` of the row that is greatest by ``order`` (then by ``value``)."""
@@ -30,7 +22,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
 
 def lookup(facts: DataFrame, dim: DataFrame, on: str, value: str, default: str | None) -> DataFrame:
     """Left lookup of ``value`` in a dimension that is unique per ``on``; misses get ``default``."""
-    out = facts.join(broadcast_if_small(dim), on=on, how="left")
+    out = facts.join(dim, on=on, how="left")
     if default is not None:
         out = out.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
     return out
@@ -52,7 +44,6 @@ def version_intervals(versions: DataFrame, key: str, since: str, value: str) ->
 def asof_lookup(facts: DataFrame, versions: DataFrame, key: str, fact_time: Column, since: str, value: str) -> DataFrame:
     """Add ``value`` of the version of ``key`` in effect at ``fact_time`` (latest ``since <= time``)."""
     iv = version_intervals(versions, key, since, value)
-    iv = broadcast_if_small(iv)
     f = facts.withColumn("_t", fact_time)
     cond = (
         (f[key] == iv[key])

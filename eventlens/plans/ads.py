@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens import tables
 from eventlens.functions.time import seconds_ts, utc_day_of_seconds
+from eventlens.functions.space import strip_space
 from eventlens.operators.windows import window_count
 from eventlens.session import prepare, work_dir
 from eventlens.sources.ingest import parse_delimited
@@ -46,16 +47,16 @@ def blacklist(clicks: DataFrame, cap: int = CAP) -> DataFrame:
 
 
 def clicks_by_province(passed: DataFrame, size_s: int = 3600, slide_s: int = 600) -> DataFrame:
-    p = passed.withColumn("province", F.trim("province"))
+    p = passed.withColumn("province", strip_space("province"))
     return window_count(p, "epoch_s", size_s, slide_s, ["province"], "clicks").select("window_end", "province", "clicks")
 
 
 def fraud_daily_summary(clicks: DataFrame, cap: int = CAP) -> DataFrame:
     """Per UTC day and trimmed province: clicks, clicks passed by the cap, blacklisted users."""
-    d = tables.deliveries(clicks.select(*CLICK_COLS)).withColumn("province", F.trim("province")).withColumn(
+    d = tables.deliveries(clicks.select(*CLICK_COLS)).withColumn("province", strip_space("province")).withColumn(
         "day", utc_day_of_seconds("epoch_s"))
     allc = d.groupBy("day", "province").agg(F.count(F.lit(1)).alias("clicks"))
-    passed = cap_filter(clicks, cap).withColumn("province", F.trim("province")).groupBy(
+    passed = cap_filter(clicks, cap).withColumn("province", strip_space("province")).groupBy(
         utc_day_of_seconds("epoch_s").alias("day"), "province").agg(F.count(F.lit(1)).alias("passed"))
     blocked = blacklist(clicks, cap).select("user_id", "day").distinct()
     where_seen = d.select("user_id", "day", "province").distinct()

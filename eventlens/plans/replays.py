@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlens import tables
 from eventlens.functions.text import csv_field
+from eventlens.functions.space import strip_space
 from eventlens.operators.lateness import with_watermark
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import window_end_units
@@ -60,7 +61,7 @@ def ad_clicks_ascending(clicks: DataFrame) -> DataFrame:
     tagged = passed.join(w.select("arrival_seq", "wm_ms"), "arrival_seq")
     pairs = tagged.withColumn("_end", F.explode(window_end_units("epoch_s", HOUR_S, 600))).where(
         F.col("wm_ms").isNull() | (F.col("_end") > F.col("wm_ms")))
-    return pairs.groupBy("_end", F.trim("province").alias("province")).agg(F.count(F.lit(1)).alias("clicks")).select(
+    return pairs.groupBy("_end", strip_space("province").alias("province")).agg(F.count(F.lit(1)).alias("clicks")).select(
         F.timestamp_seconds("_end").alias("window_end"), "province", "clicks")
 
 

@@ -7,7 +7,7 @@ punctuation and all other Unicode exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import tables
@@ -38,10 +38,12 @@ def running_word_count(docs: DataFrame, docs_per_bucket: int = 50_000) -> DataFr
 
     Frequent words are split by ranges of ``doc_id`` so one word never lands in one task.
     """
-    rows = docs.select("doc_id", "text", "lang", "source").where(F.col("text").isNotNull())
-    toks = explode_tokens(rows, "text", with_position=True)
+    # The row number tells documents of one id apart, so tokens need not carry their text.
+    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", "lang", "source"))
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", row.alias("row"), "text")
+    toks = explode_tokens(rows, "text", with_position=True).drop("text")
     out = prefix_aggregate(
-        toks, ["word"], ["doc_id", "text", "lang", "source", "pos"], seq_bucket(rows, "doc_id", docs_per_bucket),
+        toks, ["word"], ["doc_id", "row", "pos"], seq_bucket(docs.where(F.col("text").isNotNull()), "doc_id", docs_per_bucket),
         {"n": ("count", F.lit(1))},
     )
     return out.select("doc_id", "pos", "word", "n")

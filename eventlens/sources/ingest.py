@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.space import strip_space
+
 REJECT_COLS = ["arrival_seq", "line", "reason"]
 
 
@@ -23,9 +25,9 @@ def parse_activity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(accepted, rejected)``.
     """
     parts = F.split(F.col("line"), ",", -1)
-    f = [F.trim(_field(parts, i)) for i in range(4)]
+    f = [strip_space(_field(parts, i)) for i in range(4)]
     minute = F.try_to_timestamp(f[0], F.lit("yyyy-MM-dd HH:mm"))
-    user = F.when(f[1].rlike("^[+-]?[0-9]{1,18}$"), f[1].cast("bigint"))
+    user = F.when(f[1].rlike("^[+-]?[0-9]+$"), f[1].try_cast("bigint"))
     reason = (
         F.when(F.col("line").isNull() | (F.size(parts) < 4), "fewer than 4 fields")
         .when(minute.isNull(), "bad minute")
@@ -67,13 +69,14 @@ def parse_access_log(lines: DataFrame, time_format: str = "dd/MM/yyyy:HH:mm:ss")
 def parse_delimited(lines: DataFrame, schema: list[tuple[str, str]], sep: str = ",") -> tuple[DataFrame, DataFrame]:
     """Split lines on ``sep``, trim each field and cast by position to ``schema`` ``[(name, type)]``.
 
-    Empty fields become null. A line with fewer fields than the schema, or a non-empty field
+    Empty fields become null, but stay empty text in string columns. A line with fewer fields than the schema, or a non-empty field
     that does not cast, is rejected. Extra fields are ignored; other input columns pass through.
     """
     parts = F.split(F.col("line"), sep, -1)
     names = [n for n, _ in schema]
     staged = lines.select("*", *[
-        F.when(F.trim(_field(parts, i)) != "", F.trim(_field(parts, i))).alias(f"_f{i}") for i in range(len(schema))
+        (strip_space(_field(parts, i)) if t == "string" else F.nullif(strip_space(_field(parts, i)), F.lit(""))).alias(f"_f{i}")
+        for i, (_, t) in enumerate(schema)
     ])
     typed = [F.col(f"_f{i}") if t == "string" else F.expr(f"try_cast(`_f{i}` AS {t})") for i, (_, t) in enumerate(schema)]
     bad = F.lit(False)
