@@ -23,7 +23,7 @@ from eventlens.llm.common import read, settle, spaced_words
 
 LETTERS = 6  # bytes of a sequence: the predicted one and those before it
 DISCOUNT = 0.75
-MODEL_SLOTS = 1 << 21  # at most this many sequences reach the tasks, about 24 MB
+MODEL_SLOTS = 1 << 20  # at most this many sequences reach the tasks, about 12 MB
 FIT_ROWS = 20_000  # documents that fit the final logistic model, at most
 CACHED_WORDS = 500_000
 CONTEXT = 1 << 56  # marks a key that stands for any letter unseen after a context
@@ -156,12 +156,12 @@ class ToxicityModel:
     def __init__(self, labelled: DataFrame, fit_fold: int):
         spark = labelled.sparkSession
         labelled = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), "fold")
-        model = fit_weights(count_sequences(labelled.where(F.col("fold") != fit_fold))).toPandas()
-        self.shared = spark.sparkContext.broadcast((model["key"].to_numpy(np.int64), model["value"].to_numpy(np.float32)))
-        rows = self._described(labelled.where(F.col("fold") == fit_fold), "toxic").limit(FIT_ROWS).toPandas()
-        y = rows["toxic"].to_numpy(float)
+        model = fit_weights(count_sequences(labelled.where(F.col("fold") != fit_fold))).toArrow()
+        self.shared = spark.sparkContext.broadcast((model["key"].to_numpy(), model["value"].to_numpy()))
+        rows = self._described(labelled.where(F.col("fold") == fit_fold), "toxic").limit(FIT_ROWS).toArrow()
+        y = rows["toxic"].to_numpy().astype(float)
         if 0 < y.sum() < len(y):
-            self.logistic = fit_logistic(np.array(rows["features"].tolist()), y)
+            self.logistic = fit_logistic(np.array(rows["features"].to_pylist()), y)
         else:
             share = min(max(y.mean() if len(y) else 0.0, 1e-3), 1 - 1e-3)
             self.logistic = np.array([0.0] * FEATURES + [np.log(share / (1 - share))])
