@@ -2,14 +2,13 @@
 
 Each text is hashed once into the bins of a single permutation. Empty bins borrow from a random
 filled one (optimal densification), so short texts have full signatures. Texts that agree on
-all bins of a band share a bucket. A bucket sends each member to a few centres only, so pairs
-grow with the members, not with their square; every pair is confirmed on its full shingle sets.
-
-A star can miss a link between two members that are both unlike the centre. So buckets whose
-members are not all connected go through further rounds. Then new centres come from the bucket's
-leading component, and only members outside it meet them. Buckets of up to ``SMALL`` members are
-compared in full. In a larger one, a set outside the leading component is missed if none of the
-centres links to it, though some other member would.
+all bins of a band share a bucket. First each text meets one centre, the smallest of its buckets,
+so pairs grow with the texts, not with the square of a bucket.
+
+A star misses a link between two members that are both unlike the centre. So a bucket whose
+members are not all connected by then is compared in full: every member outside its leading
+component meets every other member. Large buckets are cut into blocks for that, and a task
+returns only the few links that connect more of them. Links are decided on full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,13 +24,12 @@ from pyspark.sql import functions as F
 from eventlens.llm.common import hashes, numbered, read, settle, spaced_words
 from eventlens.llm.components import components
 
-BANDS, ROWS = 64, 8  # a pair at a similarity of 0.8 is missed with a chance of 1 in 100,000
+BANDS, ROWS = 30, 5  # a pair at a similarity of 0.8 is missed with a chance of 1 in 100,000
 BINS = BANDS * ROWS
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # For each empty bin, the order in which it asks the others for a value.
 ORDER = np.random.default_rng(7).permuted(np.tile(np.arange(BINS, dtype=np.uint16), (BINS, 1)), axis=1)
-CENTRES = (1, 4, 16)  # of a large bucket, by round
-SMALL = 64  # members of a bucket that is compared in full, so a set meets fewer than that there
+BLOCK_CHARS = 2 << 20  # of the texts that one comparison of a bucket holds on either side
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -53,7 +51,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
 
 def band_keys(found: np.ndarray) -> np.ndarray:
     """The bucket of a shingle set in each band."""
-    where = (found >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.intp)
+    where = ((found >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.intp)
     first = np.flatnonzero(np.diff(where, prepend=-1))
     filled, values = where[first], np.zeros(BINS, np.uint64)
     values[filled] = found[first]
@@ -102,42 +100,73 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.join(named[1], "b").join(named[0], "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def connecting(sets: list[np.ndarray], roots: np.ndarray, outside: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of roots that links from the ``outside`` sets to any of the sets connect, without circles."""
+    sizes, edges = np.array(list(map(len, sets))), []
+    starts = np.cumsum(sizes) - sizes
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(values), bool)
+    for i in np.flatnonzero(outside):
+        own = places[starts[i] : starts[i] + sizes[i]]
+        marked[own] = True
+        both = np.add.reduceat(marked[places], starts, dtype=np.int64)
+        marked[own] = False
+        met = np.unique(roots[100 * both >= percent * (sizes + sizes[i] - both)])
+        if len(met) > 1:
+            edges += [(int(met[0]), int(x)) for x in met[1:]]
+            roots = np.where(np.isin(roots, met), met[0], roots)
+    return edges
+
+
+def unsettled_buckets(rows: DataFrame) -> DataFrame:
+    """key, lead (the root of most members) and numbers of blocks, of buckets with several roots.
+
+    ``rows`` has key, set_id, root and n_chars. Of buckets with the same members one is enough.
+    """
+    parts = rows.groupBy("key", "root").agg(F.count("*").alias("n"), F.sum("n_chars").alias("chars"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    buckets = parts.groupBy("key").agg(F.max(F.struct("n", "root", "chars")).alias("top"), F.count("*").alias("roots"), F.sum("chars").alias("chars"), F.bit_xor("members").alias("members"))
+    blocks = [F.ceil((x + 1) / BLOCK_CHARS).cast("int") for x in (F.col("chars") - F.col("top.chars"), F.col("chars"))]
+    found = buckets.where("roots > 1").select("members", F.struct("key", F.col("top.root").alias("lead"), blocks[0].alias("n_outside"), blocks[1].alias("n_all")).alias("bucket"))
+    return found.groupBy("members").agg(F.min("bucket").alias("bucket")).select("bucket.*")
+
+
+def remaining_links(rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of roots that are connected by a link inside a bucket of ``rows``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cached = lru_cache(2048)(lambda text: shingles(text, size))
+        for batch in batches:
+            edges = []
+            for group in batch["members"]:
+                held = group.values
+                sets = [cached(t.as_py()) for t in held.field("text")]
+                edges += connecting(sets, held.field("root").to_numpy(), held.field("outside").to_numpy(zero_copy_only=False), percent)
+            yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    # A cell is a block of the members outside the leading component against a block of all.
+    place = {n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int") for n in ("n_outside", "n_all")}
+    as_any = F.transform(F.sequence(F.lit(0), F.col("n_outside") - 1), lambda x: F.struct(x.alias("x"), place["n_all"].alias("y")))
+    as_outside = F.transform(F.sequence(F.lit(0), F.col("n_all") - 1), lambda y: F.struct(place["n_outside"].alias("x"), y.alias("y")))
+    dealt = rows.join(unsettled_buckets(rows), "key").withColumn("outside", F.col("root") != F.col("lead"))
+    dealt = dealt.select("key", "set_id", "root", "outside", F.explode(F.when(F.col("outside"), F.array_union(as_any, as_outside)).otherwise(as_any)).alias("cell"))
+    cells = dealt.join(texts.select("set_id", "text"), "set_id").groupBy("key", "cell").agg(F.collect_list(F.struct("root", "outside", "text")).alias("members"))
+    return cells.select("members").mapInArrow(compare, "a long, b long")
+
+
 def linked_sets(signed: DataFrame, docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
     """``set_id`` and ``root`` of the sets that are connected to a smaller one."""
-    sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
-    members = sets.select("set_id", "n", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
-    active = settle(members.join(shared, "key"))
-    nodes = settle(active.groupBy("set_id").agg(F.first("n").alias("n")).withColumn("root", F.col("set_id")))
-    chosen = sets.select("set_id", "row").join(nodes.select("set_id"), "set_id")
-    texts = settle(numbered(docs, "row").select("row", F.col(text_col).alias("text")).join(chosen, "row").select("set_id", "text"))
-    for turn, count in enumerate(CENTRES):
-        rows = active.join(nodes.select("set_id", "root"), "set_id")
-        split = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high").select("key", "low", "size")
-        rows = settle(rows.join(split, "key"))
-        if rows.isEmpty():
-            break
-        outside = rows.where("root != low")
-        large = F.col("size") > (SMALL if turn else 0)
-        # Each mask puts the leading component in another order; the first of each is a centre.
-        masks = np.random.default_rng(turn).integers(0, 1 << 62, count).tolist()
-        first = [F.min(F.when(F.col("root") == F.col("low"), F.col("set_id").bitwiseXOR(F.lit(m)))).bitwiseXOR(F.lit(m)) for m in masks]
-        centres = rows.where(large).groupBy("key").agg(F.array_distinct(F.array(*first)).alias("centres"))
-        pairs = outside.join(centres, "key").select(F.explode("centres").alias("centre"), "set_id")
-        if turn:
-            pairs = pairs.union(outside.where(~large).join(rows.where(~large).select("key", F.col("set_id").alias("centre")), "key").select("centre", "set_id"))
-        pairs = pairs.where("centre != set_id").distinct()
-        for end in ("set_id", "centre"):
-            pairs = pairs.join(nodes.select(F.col("set_id").alias(end), F.col("root").alias(f"root_{end}"), F.col("n").alias(f"n_{end}")), end)
-        near = f"root_set_id != root_centre and 100 * least(n_set_id, n_centre) >= {percent} * greatest(n_set_id, n_centre)"
-        pairs = settle(pairs.where(near).select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct())
-        links = confirmed(pairs, texts, size, percent)
-        for end in "ab":
-            links = links.join(nodes.select(F.col("set_id").alias(end), F.col("root").alias(f"root_{end}")), end)
-        merged = components(links.select("root_a", "root_b"))
-        nodes = settle(nodes.join(merged.withColumnRenamed("root", "new"), F.col("root") == F.col("node"), "left").select("set_id", "n", F.coalesce("new", "root").alias("root")))
-        active = rows.where(large).select("key", "set_id", "n")
-    return nodes.where("set_id != root").select("set_id", "root")
+    sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("row"), F.first("keys").alias("keys"))
+    members = sets.select("set_id", "row", F.explode("keys").alias("key"))
+    stars = members.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last")).where("centre < last")
+    active = settle(members.join(stars.select("key", "centre"), "key"))
+    nodes = settle(active.groupBy("set_id").agg(F.min("row").alias("row"), F.min("centre").alias("centre")))
+    texts = settle(numbered(docs, "row").select("row", F.col(text_col).alias("text")).join(nodes, "row").select("set_id", "text", F.length("text").alias("n_chars")))
+    pairs = nodes.where("set_id != centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
+    near = settle(components(confirmed(pairs, texts, size, percent)))
+    rooted = settle(texts.select("set_id", "n_chars").join(near.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
+    more = components(remaining_links(active.select("key", "set_id").join(rooted, "set_id"), texts, size, percent))
+    last = rooted.join(more.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+    return last.select("set_id", F.coalesce("new", "root").alias("root")).where("set_id != root")
 
 
 def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
