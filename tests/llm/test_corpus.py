@@ -80,21 +80,24 @@ def test_copies(spark):
     assert exact_duplicates.drop_copies(table(spark, texts)).count() == len(groups)
 
 
-def test_near_duplicates_by_brute_force(spark, words):
-    pick, texts = random.Random(2), []
+@pytest.mark.parametrize("block_chars", [near_duplicates.BLOCK_CHARS, 20_000])
+def test_near_duplicates_by_brute_force(spark, words, monkeypatch, block_chars):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CHARS", block_chars)
+    pick, texts, shared = random.Random(2), [], words(150)
+    for _ in range(60):  # about as alike as the limit, so most are unlike any one centre
+        texts.append(" ".join(w if pick.random() > 0.03 else words(1)[0] for w in shared))
     for _ in range(12):
         text = words(pick.choice((5, 40, 300)))
         for _ in range(8):  # each a changed copy of the one before, so chains form
             text = [w if pick.random() > 0.02 else words(1)[0] for w in text]
             texts.append(" ".join(text))
     texts += [None, "", " ", "one two", "ONE  two", "one"]
-    sets = [near_duplicates.shingles(t, 4).tolist() for t in texts]
+    sets = [set(near_duplicates.shingles(t, 4).tolist()) for t in texts]
+    linked = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 5 * len(a & b) >= 4 * len(a | b)]
     root = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 5 * len({*a} & {*b}) >= 4 * len({*a} | {*b}):
-                    root[i] = root[j] = min(root[i], root[j])
+        for i, j in linked:
+            root[i] = root[j] = min(root[i], root[j])
     found = near_duplicates.find_groups(table(spark, enumerate(texts)), size=4).collect()
     assert {r.id: r.component_id for r in found} == dict(enumerate(root))
     assert sum(r.first for r in found) == len(set(root))
