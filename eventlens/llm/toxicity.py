@@ -7,12 +7,17 @@ its stem, and sequences that neither class has seen say nothing.
 
 A word's weight is its log-likelihood under the toxic model less that under the ordinary one. A
 small logistic model on length-normalised weights turns them into a score between 0 and 1.
+
+The model is a stored table that grows with the labelled texts, so no process holds all of it.
+Documents are scored in blocks: a block asks once for each letter sequence of its words, by a
+join, and its documents meet the answers. So a common word costs no more than a rare one.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +28,11 @@ from eventlens.llm.common import read, settle, spaced_words
 
 LETTERS = 6  # bytes of a sequence: the predicted one and those before it
 DISCOUNT = 0.75
-MODEL_SLOTS = 1 << 20  # at most this many sequences reach the tasks, about 12 MB
 FIT_ROWS = 20_000  # documents that fit the final logistic model, at most
-CACHED_WORDS = 500_000
 CONTEXT = 1 << 56  # marks a key that stands for any letter unseen after a context
 EDGES = b"\"'().,;:!?[]{}<>*|"
 FEATURES = 5
+BLOCK_CHARS = 64 << 20  # a block ends with the batch that reaches this many
 
 
 def sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,39 +54,77 @@ def words_of(text: str | None) -> list[bytes]:
     return [w for w in (x.strip(EDGES) for x in spaced_words(text or "")) if w]
 
 
-class WordWeights:
-    """The weight of each word, from the fitted sequences; words seen before are remembered."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values, self.known = keys[order], values[order].astype(float), {}
-
-    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.keys):
-            return np.zeros(len(keys)), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found = self.keys[at] == keys
-        return np.where(found, self.values[at], 0.0), found
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if new := [w for w in words if w not in self.known]:
-            packed, starts = sequences(new)
-            values, found = self._look_up(packed)
-            unseen, _ = self._look_up(packed >> 8 | CONTEXT)
-            self.known.update(zip(new, np.add.reduceat(np.where(found, values, unseen), starts).tolist(), strict=True))
-
-    def features(self, text: str | None) -> list[float]:
-        """Mean weight, mean of clearly toxic weights, the two largest weights, and log length."""
-        words = words_of(text)
-        if not words:
-            return [0.0] * FEATURES
-        distinct = set(words)
-        self.learn(distinct)
-        weights = np.fromiter(map(self.known.__getitem__, words), float, len(words))
-        top = sorted(map(self.known.__getitem__, distinct))[-2:]
-        return [float(weights.mean()), float(np.maximum(weights - 2, 0).mean()), top[-1] / 5, top[0] / 5, float(np.log(len(words))) / 5]
+def asked(words: list[bytes]) -> np.ndarray:
+    """The keys that can give the words their weights: their sequences and the contexts of those."""
+    packed, _ = sequences(words)
+    return np.unique(np.concatenate([packed, packed >> 8 | CONTEXT]))
+
+
+def word_weights(words: list[bytes], keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The weight of each word, from the fitted values of the keys that it asks for."""
+    if not words or not len(keys):
+        return np.zeros(len(words))
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order].astype(float)
+
+    def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found = keys[at] == wanted
+        return np.where(found, values[at], 0.0), found
+
+    packed, starts = sequences(words)
+    known, found = look_up(packed)
+    return np.add.reduceat(np.where(found, known, look_up(packed >> 8 | CONTEXT)[0]), starts)
+
+
+def features(weights: np.ndarray, times: np.ndarray) -> list[float]:
+    """Mean weight, mean of clearly toxic weights, the two largest weights, and log length.
+
+    ``weights`` are those of a text's distinct words, which it uses ``times`` times.
+    """
+    if not len(weights):
+        return [0.0] * FEATURES
+    n, top = times.sum(), np.sort(weights)[-2:]
+    return [float(weights @ times / n), float(np.maximum(weights - 2, 0) @ times / n), float(top[-1]) / 5, float(top[0]) / 5, float(np.log(n)) / 5]
+
+
+def blocks(rows: DataFrame, carried: str) -> DataFrame:
+    """Each row with its block, and its distinct words as places in the block's list of words.
+
+    The first row of a batch also has the words that are new in the block, the place of the first
+    of them, and the keys that they are the first to ask for.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = BLOCK_CHARS
+        for batch in batches:
+            if not len(batch):
+                continue
+            if size >= BLOCK_CHARS:
+                block, size, places, known = batch["block"][0].as_py(), 0, {}, np.empty(0, np.int64)
+            start, used, times = len(places), [], []
+            for text in batch["text"].to_pylist():
+                n = Counter(words_of(text))
+                used.append(np.fromiter((places.setdefault(w, len(places)) for w in n), np.int32, len(n)).tobytes())
+                times.append(np.fromiter(n.values(), np.int32, len(n)).tobytes())
+                size += len(text or "")
+            new = list(islice(places, start, None))
+            keys = np.setdiff1d(asked(new), known, assume_unique=True) if new else known[:0]
+            known, rest = np.concatenate([known, keys]), [None] * (len(batch) - 1)
+            columns = {
+                "block": pa.array(np.full(len(batch), block)),
+                carried: batch[carried],
+                "used": pa.array(used, pa.binary()),
+                "times": pa.array(times, pa.binary()),
+                "start": pa.array([start, *rest], pa.int64()),
+                "words": pa.array([b" ".join(new), *rest], pa.binary()),
+                "keys": pa.array([keys, *rest], pa.list_(pa.int64())),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    kind = rows.schema[carried].dataType.simpleString()
+    plain = rows.select(F.monotonically_increasing_id().alias("block"), carried, "text")
+    return plain.mapInArrow(encode, f"block long, `{carried}` {kind}, used binary, times binary, start long, words binary, keys array<long>")
 
 
 def count_sequences(labelled: DataFrame) -> DataFrame:
@@ -127,12 +169,9 @@ def fit_weights(counts: DataFrame) -> DataFrame:
     )
     left = {s: f"(case when n_{s} > 0 then spare_{s} / n_{s} else 1.0 end)" for s in sides.values()}
     p = {s: f"(greatest({c} - {DISCOUNT}, 0) / greatest(n_{s}, 1) + {left[s]} * p_short)" for c, s in sides.items()}
-    known = seen.join(contexts, "context").join(backoff, "short").selectExpr("sequence as key", f"ln({p['t']} / {p['o']}) as value", "toxic + ordinary as n")
-    unseen = contexts.selectExpr(f"context | {CONTEXT} as key", f"ln({left['t']} / {left['o']}) as value", "n_t + n_o as n")
-    # Of sequences that share a slot, the one with the most evidence stays.
-    slot = F.pmod(F.xxhash64("key"), F.lit(MODEL_SLOTS))
-    kept = known.unionAll(unseen).groupBy(slot.alias("slot")).agg(F.max_by(F.struct("key", "value"), F.abs("value") * F.log1p("n")).alias("best"))
-    return kept.select("best.key", F.col("best.value").cast("float").alias("value"))
+    known = seen.join(contexts, "context").join(backoff, "short").selectExpr("sequence as key", f"float(ln({p['t']} / {p['o']})) as value")
+    unseen = contexts.selectExpr(f"context | {CONTEXT} as key", f"float(ln({left['t']} / {left['o']})) as value")
+    return known.unionAll(unseen)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, ridge: float = 1e-2) -> np.ndarray:
@@ -154,10 +193,8 @@ class ToxicityModel:
     """
 
     def __init__(self, labelled: DataFrame, fit_fold: int):
-        spark = labelled.sparkSession
         labelled = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), "fold")
-        model = fit_weights(count_sequences(labelled.where(F.col("fold") != fit_fold))).toArrow()
-        self.shared = spark.sparkContext.broadcast((model["key"].to_numpy(), model["value"].to_numpy()))
+        self.weights = settle(fit_weights(count_sequences(labelled.where(F.col("fold") != fit_fold))))
         rows = self._described(labelled.where(F.col("fold") == fit_fold), "toxic").limit(FIT_ROWS).toArrow()
         y = rows["toxic"].to_numpy().astype(float)
         if 0 < y.sum() < len(y):
@@ -167,16 +204,19 @@ class ToxicityModel:
             self.logistic = np.array([0.0] * FEATURES + [np.log(share / (1 - share))])
 
     def _described(self, rows: DataFrame, carried: str) -> DataFrame:
-        shared = self.shared
+        stored = settle(blocks(rows, carried))
+        questions = stored.select(F.col("block").alias("block"), F.explode("keys").alias("key"))
+        answers = questions.join(self.weights, "key").select("block", "key", "value")
 
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = WordWeights(*shared.value)
-            for batch in batches:
-                found = [weights.features(t.as_py()) for t in batch["text"]]
-                yield pa.RecordBatch.from_arrays([batch[carried], pa.array(found, pa.list_(pa.float64()))], [carried, "features"])
+        def describe(members: pa.Table, answers: pa.Table) -> pa.Table:
+            lists = sorted((start, words) for start, words in zip(members["start"].to_pylist(), members["words"].to_pylist(), strict=True) if words)
+            weights = word_weights([w for _, words in lists for w in words.split(b" ")], answers["key"].to_numpy(), answers["value"].to_numpy())
+            texts = zip(members["used"].to_pylist(), members["times"].to_pylist(), strict=True)
+            found = [features(weights[np.frombuffer(used, np.int32)], np.frombuffer(times, np.int32)) for used, times in texts]
+            return pa.table([members[carried], pa.array(found, pa.list_(pa.float64()))], [carried, "features"])
 
         kind = rows.schema[carried].dataType.simpleString()
-        return rows.select(carried, "text").mapInArrow(describe, f"`{carried}` {kind}, features array<double>")
+        return stored.drop("keys").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(describe, f"`{carried}` {kind}, features array<double>")
 
     def score(self, docs: DataFrame, carried: list[str], text_col: str = "text") -> DataFrame:
         """``doc``, a struct of the ``carried`` columns, and ``score``; null and empty texts have one too."""

@@ -116,6 +116,14 @@ def test_toxicity_finds_stems_it_was_not_shown(spark, words):
     assert scores[1] > 0.5 > scores[2] and len(scores) == 4 and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_toxicity_model_keeps_every_sequence(spark, words):
+    rows = [(" ".join(words(400)), i % 2, 0) for i in range(20)]
+    model = toxicity.fit_weights(toxicity.count_sequences(spark.createDataFrame(rows, "text string, toxic int, fold int")))
+    used = sorted({w for text, _, _ in rows for w in toxicity.words_of(text)})
+    packed, _ = toxicity.sequences(used)
+    assert sorted(r.key for r in model.collect()) == sorted({*packed.tolist(), *(packed >> 8 | toxicity.CONTEXT).tolist()})
+
+
 def test_packing_keeps_every_token_and_separates_sources(spark, words):
     texts = [(i, " ".join(words(n))) for i, n in enumerate((3, 900, 20, 20, 50, 70, 1))] + [(98, None), (None, "x")]
     docs = table(spark, texts)
