@@ -48,7 +48,7 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """Add a row number that stays the same each time an unchanged stored table is read."""
+    """Add a row number. Another read may number differently: :func:`settle` the rows to refer to them."""
     return docs.withColumn(name, F.monotonically_increasing_id())
 
 

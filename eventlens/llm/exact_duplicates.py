@@ -42,7 +42,7 @@ def chunks(data: bytes) -> list[bytes]:
     return out
 
 
-def recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def recipes(docs: DataFrame, row_col: str, id_col: str, text_col: str) -> DataFrame:
     """row, id, n_chars, recipe and sha256 of each text without ASCII white space; null is empty."""
 
     def cook(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +57,7 @@ def recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                 lists.append(b"".join(hashlib.sha256(c).digest()[:NAME_BYTES] for c in parts) if len(parts) > 1 else sums[-1][:NAME_BYTES])
             yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(sizes, pa.int64()), pa.array(lists, pa.binary()), pa.array(sums, pa.binary())], ["row", "id", "n_chars", "recipe", "sha256"])
 
-    plain = numbered(docs, "row") if "row" not in (id_col, text_col) else docs
-    return plain.select("row", F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(cook, "row long, id long, n_chars long, recipe binary, sha256 binary")
+    return docs.select(F.col(row_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(cook, "row long, id long, n_chars long, recipe binary, sha256 binary")
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,7 +68,13 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     stored row, so exactly one row of each group is kept. The SHA-256 of the whole text confirms
     each group.
     """
-    made = settle(recipes(docs, id_col, text_col))
+    row = "exact_duplicates_row"
+    return copies_of(numbered(docs, row), row, id_col, text_col)
+
+
+def copies_of(docs: DataFrame, row_col: str, id_col: str, text_col: str) -> DataFrame:
+    """:func:`find_copies` for rows that have a number."""
+    made = settle(recipes(docs, row_col, id_col, text_col))
     best = F.min(F.struct((-F.col("n_chars")).alias("size"), F.col("id"), F.col("row")))
     groups = made.groupBy("recipe", "sha256").agg(F.count("*").alias("group_size"), best.alias("best"))
     return made.join(groups, ["recipe", "sha256"]).select(
@@ -85,8 +90,9 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without all but one of each group of equal texts."""
     row = "exact_duplicates_row"
-    dropped = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("row").alias(row))
-    return numbered(docs, row).join(dropped, row, "left_anti").drop(row)
+    stored = settle(numbered(docs, row))
+    dropped = copies_of(stored, row, id_col, text_col).where(~F.col("kept")).select(F.col("row").alias(row))
+    return stored.join(dropped, row, "left_anti").drop(row)
 
 
 def run_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

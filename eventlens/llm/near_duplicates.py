@@ -66,7 +66,7 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def signatures(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
+def signatures(docs: DataFrame, size: int) -> DataFrame:
     """row, id, n_shingles, set_id (equal for equal sets; null for empty ones) and bucket keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,8 +79,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
                 ["row", "id", "n_shingles", "set_id", "keys"],
             )
 
-    plain = numbered(docs, "row").select("row", F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return plain.mapInArrow(sign, "row long, id long, n_shingles long, set_id long, keys array<long>")
+    return docs.mapInArrow(sign, "row long, id long, n_shingles long, set_id long, keys array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -153,14 +152,14 @@ def remaining_links(rows: DataFrame, texts: DataFrame, size: int, percent: int)
     return cells.select("members").mapInArrow(compare, "a long, b long")
 
 
-def linked_sets(signed: DataFrame, docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
+def linked_sets(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``set_id`` and ``root`` of the sets that are connected to a smaller one."""
     sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("row"), F.first("keys").alias("keys"))
     members = sets.select("set_id", "row", F.explode("keys").alias("key"))
     stars = members.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last")).where("centre < last")
     active = settle(members.join(stars.select("key", "centre"), "key"))
     nodes = settle(active.groupBy("set_id").agg(F.min("row").alias("row"), F.min("centre").alias("centre")))
-    texts = settle(numbered(docs, "row").select("row", F.col(text_col).alias("text")).join(nodes, "row").select("set_id", "text", F.length("text").alias("n_chars")))
+    texts = settle(docs.select("row", "text").join(nodes, "row").select("set_id", "text", F.length("text").alias("n_chars")))
     pairs = nodes.where("set_id != centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
     near = settle(components(confirmed(pairs, texts, size, percent)))
     rooted = settle(texts.select("set_id", "n_chars").join(near.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
@@ -176,8 +175,15 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lower-cased, share at least ``percent`` of their union. Texts without words, null ones
     included, are linked with nothing. A null id counts as larger than any other.
     """
-    signed = settle(signatures(docs, id_col, text_col, size))
-    linked = linked_sets(signed, docs, text_col, size, percent)
+    row = "near_duplicates_row"
+    return groups_of(settle(numbered(docs.select(id_col, text_col), row)), row, id_col, text_col, size, percent)
+
+
+def groups_of(stored: DataFrame, row_col: str, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """:func:`find_groups` for a stored table whose rows have a number."""
+    docs = stored.select(F.col(row_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    signed = settle(signatures(docs, size))
+    linked = linked_sets(signed, docs, size, percent)
     rows = signed.select("row", "id", "n_shingles", "set_id").join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     whole = rows.where("root is not null")
     best = whole.groupBy("root").agg(F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "row")).getField("row").alias("best"))
@@ -188,8 +194,9 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one row left of each group of near duplicates."""
     row = "near_duplicates_row"
-    dropped = find_groups(docs, id_col, text_col, size, percent).where(~F.col("first")).select(F.col("row").alias(row))
-    return numbered(docs, row).join(dropped, row, "left_anti").drop(row)
+    stored = settle(numbered(docs, row))
+    dropped = groups_of(stored, row, id_col, text_col, size, percent).where(~F.col("first")).select(F.col("row").alias(row))
+    return stored.join(dropped, row, "left_anti").drop(row)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
