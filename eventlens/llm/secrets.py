@@ -2,7 +2,8 @@
 
 Patterns find passwords, access keys, hexadecimal keys and other random-looking tokens. Each
 value is then counted over the whole corpus by distinct repositories and owners. A value that
-many owners hold is a copied example; one that a single owner holds looks live.
+many owners hold is a copied example; one that a single owner holds looks live, in however many
+of the owner's repositories it stands.
 """
 
 from __future__ import annotations
@@ -39,12 +40,13 @@ def _written(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "source") -> DataFrame:
-    """One row per row of ``docs``: id, spans, n_live and n_examples.
+    """One row per row of ``docs``: id, spans, n_live, n_examples and live_repositories.
 
     ``spans`` are structs (start, kind, end, value) in code points; ``kind`` is a place in
     ``KINDS`` and ``value`` a hash, so no secret is copied. The owner is the part of the
     repository's name before the first slash. Null texts have no spans; a null repository counts
     as one owner. Random-looking tokens are spans only when a single owner holds them.
+    ``live_repositories`` is the largest number of repositories that share one of the live values.
     """
     text = F.col("text")
     plain = numbered(docs, "row").select("row", F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"))
@@ -54,14 +56,16 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     held = each.groupBy(F.col("span.value").alias("value"), "repository").agg(F.count("*").alias("n"))
     owners = held.groupBy("value").agg(F.countDistinct(F.substring_index("repository", "/", 1)).alias("owners"), F.count("*").alias("repositories"))
     judged = each.join(owners, F.col("span.value") == owners["value"])
-    live = (F.col("owners") == 1) & (F.col("repositories") == 1)
+    live = F.col("owners") == 1
     rows = judged.groupBy("row").agg(
         F.collect_list(F.when((F.col("span.kind") < len(BASE)) | live, F.col("span"))).alias("spans"),
         F.count_if(live).alias("n_live"),
         F.count_if(F.col("owners") >= EXAMPLE_OWNERS).alias("n_examples"),
+        F.max(F.when(live, F.col("repositories"))).alias("live_repositories"),
     )
     none = F.filter("all", lambda s: F.lit(False))
-    return found.join(rows, "row", "left").select("id", F.coalesce("spans", none).alias("spans"), F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_examples", F.lit(0)).alias("n_examples"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_examples", "live_repositories")]
+    return found.join(rows, "row", "left").select("id", F.coalesce("spans", none).alias("spans"), *counts)
 
 
 def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
