@@ -22,7 +22,8 @@ PATTERNS = {
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
 }
-ANY = "|".join(PATTERNS.values())
+OTHERS = "|".join(p for kind, p in PATTERNS.items() if kind != "card")
+CARD_DIGITS = range(19, 12, -1)
 # Dates from 1900-01-01 on: 73,049 days, which is 17 times 4,297.
 FIRST_DAY, DAY_HIGH, DAY_LOW = "1900-01-01", 17, 4297
 
@@ -135,15 +136,38 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(made, value)
 
 
+def _valid_cards(text: Column) -> Column:
+    """Card numbers of a text that pass the Luhn check, longest first, wherever in a row of numbers they start."""
+    found = [F.regexp_extract_all(text, F.lit(rf"(?<![\d+])(?=(\d(?:[ -]?\d){{{n - 1}}})(?!\d))"), F.lit(1)) for n in CARD_DIGITS]
+    return F.filter(F.array_distinct(F.concat(*found)), lambda v: luhn_sum(_digits(v)) % 10 == 0)
+
+
+def _pattern(text: Column) -> Column:
+    """What to replace in a text. Of cards only its valid ones, so that others hide nothing that follows."""
+    cards = F.when(text.rlike(PATTERNS["card"]), F.array_join(_valid_cards(text), "|"))
+    # Cards are digits, spaces and hyphens only, so they are patterns of themselves.
+    return F.when(F.length(cards) > 0, F.concat(F.lit(OTHERS + r"|(?<![\d+])(?:"), cards, F.lit(r")(?!\d)"))).otherwise(F.lit(OTHERS))
+
+
 def pseudonymised(text: Column, key: str) -> Column:
     """struct<text, n_replaced>: the text with its personal data replaced; null stays null."""
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    # Through an array, so that the pattern of a text is made once.
+    none = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_replaced"))
+    return F.when(text.rlike("[0-9@]"), F.transform(F.array(_pattern(text)), lambda pattern: _replaced(text, pattern, key))[0]).otherwise(none)
+
+
+def _replaced(text: Column, pattern: Column, key: str) -> Column:
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     # One array, so that each value is replaced once.
     new = F.transform(found, lambda v: pseudonym(v, key))
-    between = F.split(text, ANY, -1)
-    whole = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = F.struct(whole.alias("text"), F.size(found).cast("long").alias("n_replaced"))
-    return F.when(text.rlike("[0-9@]") & text.rlike(ANY), changed).otherwise(F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_replaced")))
+    pairs = F.zip_with(found, new, lambda old, v: F.struct(v.alias("new"), (old != v).alias("changed")))
+    between = F.split(text, pattern, -1)
+
+    def put(pairs: Column) -> Column:
+        whole = F.array_join(F.flatten(F.zip_with(between, pairs, lambda a, b: F.array(a, F.coalesce(b["new"], F.lit(""))))), "")
+        return F.struct(whole.alias("text"), F.size(F.filter(pairs, lambda p: p["changed"])).cast("long").alias("n_replaced"))
+
+    return F.transform(F.array(pairs), put)[0]
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
