@@ -35,6 +35,7 @@ PARTS = 32  # parts of a run, by a hash of the second tokenizer's token
 FAN_IN = 64  # runs that one heap merges
 RUN_CHARS = 24 << 20  # a run ends with the batch that reaches this many
 CACHED_PIECES = 400_000
+RUN_PIECES = 1000  # new pieces that are encoded together
 ID_BITS, DOC_BITS = 20, 24  # bits of a token id, and of a document's place in its run
 ID_MASK, DOC_MASK = (1 << ID_BITS) - 1, (1 << DOC_BITS) - 1
 GAP = re.compile(r"(?<=\S) ")
@@ -51,9 +52,9 @@ def byte_alphabet() -> dict[str, int]:
 class Aligner:
     """Aligned tokens of texts, worked out once for each distinct piece.
 
-    Neither tokenizer joins a space to a visible character before it. So texts are cut there,
-    and pieces keep their tokens wherever they stand. ``known`` holds pieces that a space may
-    follow; the last piece of a text may also end in white space.
+    Neither tokenizer joins a space to a visible character before it. So texts are cut there, and
+    pieces keep their tokens wherever they stand: many new pieces are encoded in one go. The last
+    piece of a text may end in white space; its key in ``known`` is a tuple.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
@@ -68,6 +69,7 @@ class Aligner:
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         self.bytes_a = [bytes(map(letters.get, n)) if all(c in letters for c in n) else n.encode() for n in names]
         self.bytes_b = [self._piece(i) for i in range(self.b.get_piece_size())]
+        self.sizes = [np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b)]
         self.space = self.b.piece_to_id("▁")
         self.clear()
 
@@ -76,50 +78,62 @@ class Aligner:
         return bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.last: dict[str, int] = {}
+        self.known: dict[str | tuple[str], int] = {}
         self.written: list[bytes] = []
-        self.counts: list[tuple[int, int, int]] = []
-        self.links: list[np.ndarray] = []
-
-    def _aligned(self, text: bytes, a: list[int], b: list[int]) -> None:
-        """Note the groups and links of one piece; -1 tokens mark one that does not decode to its text."""
-        ends_a = np.cumsum([len(self.bytes_a[i]) for i in a])
-        ends_b = np.cumsum([len(self.bytes_b[i]) for i in b])
-        if b"".join([self.bytes_a[i] for i in a]) != text or b"".join([self.bytes_b[i] for i in b]) != text:
-            self.written.append(b"")
-            self.counts.append((-1, -1, -1))
-            self.links.append(np.empty(0, np.uint64))
+        self.links: list[bytes] = []
+        self.counts = np.empty((0, 3), np.int64)
+
+    def _learn(self, pieces: list[str]) -> Iterator[tuple[bytes, bytes, tuple[int, int, int]]]:
+        """Groups, links and counts of each piece; counts of -1 if its tokens don't give back its text."""
+        text = " ".join(pieces)
+        a = self.a.encode(" " + text, add_special_tokens=False).ids
+        # The second tokenizer puts a space before a text by itself, but not before an empty one.
+        b = self.b.encode(text) if text else [self.space]
+        whole = (" " + text).encode()
+        if not b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == whole:
+            if len(pieces) == 1:
+                yield b"", b"", (-1, -1, -1)
+            else:
+                yield from self._learn(pieces[: len(pieces) // 2])
+                yield from self._learn(pieces[len(pieces) // 2 :])
             return
-        _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, i, j = [], 0, 0
+        both, at_a, at_b = np.intersect1d(self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum(), assume_unique=True, return_indices=True)
+        links = (np.array(b, np.uint64)[at_b] << np.uint64(ID_BITS) | np.array(a, np.uint64)[at_a]).tobytes()
+        names_a, names_b, groups, i, j = list(map(str, a)), list(map(str, b)), [], 0, 0
         for x, y in zip((at_a + 1).tolist(), (at_b + 1).tolist(), strict=True):
-            groups.append(",".join(map(str, a[i:x])) + "|" + ",".join(map(str, b[j:y])))
+            groups.append(f"{names_a[i] if x == i + 1 else ','.join(names_a[i:x])}|{names_b[j] if y == j + 1 else ','.join(names_b[j:y])}")
             i, j = x, y
-        self.written.append(";".join(groups).encode())
-        self.counts.append((len(a), len(b), len(groups)))
-        self.links.append(np.array(b, np.uint64)[at_b] << np.uint64(ID_BITS) | np.array(a, np.uint64)[at_a])
-
-    def _learn(self, pieces: list[str], where: dict[str, int]) -> None:
-        found = self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)
-        # The second tokenizer puts a space before a text by itself, but not before an empty one.
-        others = self.b.encode(pieces, num_threads=1)
-        for piece, a, b in zip(pieces, found, others, strict=True):
-            where[piece] = len(self.written)
-            self._aligned(b" " + piece.encode(), a.ids, b if piece else [self.space])
-
-    def pieces(self, text: str) -> list[int]:
-        """The places of the text's pieces in ``written``, ``counts`` and ``links``."""
-        found = list(map(self.known.get, text.split(" ")))
-        if None not in found:
-            return found
-        *words, last = GAP.split(text)
-        where = self.last if not last or last[-1].isspace() else self.known
-        for place, wanted in ((self.known, words), (where, [last])):
-            new = [w for w in dict.fromkeys(wanted) if w not in place]
-            if new:
-                self._learn(new, place)
-        return [*map(self.known.__getitem__, words), where[last]]
+        last = np.searchsorted(both, np.cumsum([len(p.encode()) + 1 for p in pieces]))
+        counts = np.diff(np.stack([at_a[last] + 1, at_b[last] + 1, last + 1], 1), axis=0, prepend=0).tolist()
+        start = 0
+        for end, count in zip((last + 1).tolist(), counts, strict=True):
+            yield ";".join(groups[start:end]).encode(), links[8 * start : 8 * end], count
+            start = end
+
+    def pieces(self, texts: list[str]) -> list[list[int]]:
+        """For each text the places of its pieces in ``written``, ``links`` and ``counts``."""
+        cut, new = [], {}
+        for text in texts:
+            words = text.split(" ") if text else []
+            unknown = [w for w in words if w not in self.known]
+            if any(not w or w[-1].isspace() for w in unknown):
+                words = GAP.split(text)
+                if not words[-1] or words[-1][-1].isspace():
+                    words[-1] = (words[-1],)
+                unknown = [w for w in words if w not in self.known]
+            cut.append(words)
+            new.update(dict.fromkeys(unknown))
+        closed, ends = [w for w in new if isinstance(w, str)], [w for w in new if isinstance(w, tuple)]
+        runs = [closed[i : i + RUN_PIECES] for i in range(0, len(closed), RUN_PIECES)] + [list(w) for w in ends]
+        counts = []
+        for word, (written, links, count) in zip(closed + ends, (found for run in runs for found in self._learn(run)), strict=True):
+            self.known[word] = len(self.written)
+            self.written.append(written)
+            self.links.append(links)
+            counts.append(count)
+        if counts:
+            self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
+        return [list(map(self.known.__getitem__, words)) for words in cut]
 
 
 @lru_cache(1)
@@ -183,13 +197,13 @@ def encoded(docs: DataFrame, byte_path: str, piece_path: str, keep_groups: bool)
             if len(tool.known) > CACHED_PIECES:
                 tool.clear()
             counts, groups, first = [], [], place
-            for text in batch["text"].to_pylist():
-                found = tool.pieces(text) if text else []
-                sums = np.array([tool.counts[i] for i in found]).reshape(-1, 3)
-                if len(sums) and sums.min() >= 0:
-                    written = b";".join([tool.written[i] for i in found])
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            for text, found in zip(texts, tool.pieces(texts), strict=True):
+                sums = tool.counts[found]
+                if found and sums.min() >= 0:
+                    written = b";".join(map(tool.written.__getitem__, found))
                     groups.append(written.decode() if keep_groups else sha256(written).hexdigest())
-                    own = np.concatenate([tool.links[i] for i in found])
+                    own = np.frombuffer(b"".join(map(tool.links.__getitem__, found)), np.uint64)
                     links.append(own)
                     owners.append(np.full(len(own), place, np.int32))
                 else:
@@ -197,7 +211,7 @@ def encoded(docs: DataFrame, byte_path: str, piece_path: str, keep_groups: bool)
                     groups.append("")
                 counts.append(sums.sum(0))
                 place += 1
-                size += len(text or "")
+                size += len(text)
             n = len(batch)
             table = np.array(counts, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array([run] * n, pa.int64()), pa.array(range(first, place), pa.int32()), batch["id"], *[pa.array(c) for c in table.T], pa.array(groups, pa.string()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], schema=schema)
