@@ -11,13 +11,15 @@ No source is read more than a set number of times. What it can't give, the other
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import read, settle
 
 MAX_PASSES = 3
-BUCKET_ROWS = 100_000  # documents whose places in their source one task works out
+BUCKET_ROWS = 5_000  # documents whose places in their source one task works out
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 # Weight at the start, in the middle and at the end, relative to the source's mean weight: one kind
@@ -53,6 +55,11 @@ def shared_targets(sources: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
         level = new
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def segments(schedule: Column) -> Column:
     """Pieces (t, w, dt, dw, done) of a schedule, an array of (time, weight); ``done`` is the area before."""
     empty = F.array().cast("array<struct<t:double,w:double,dt:double,dw:double,done:double>>")
@@ -69,13 +76,19 @@ def segments(schedule: Column) -> Column:
 def due(pieces: Column, share: Column) -> Column:
     """The time at which the area under the schedule reaches ``share`` of the whole."""
     last = F.element_at(pieces, -1)
-    area = share * (last["done"] + last["dt"] * (last["w"] + last["dw"] / 2))
-    piece = F.coalesce(F.element_at(F.filter(pieces, lambda p: p["done"] <= area), -1), F.get(pieces, F.lit(0)))
-    # Solves w x + dw x^2 / 2 = (area - done) / dt for the part x of the piece.
-    rest = F.when(piece["dt"] > 0, (area - piece["done"]) / piece["dt"]).otherwise(0.0)
-    root = F.sqrt(F.greatest(piece["w"] * piece["w"] + 2 * piece["dw"] * rest, F.lit(0.0)))
-    x = F.when(piece["w"] + root > 0, 2 * rest / (piece["w"] + root)).otherwise(0.0)
-    return piece["t"] + piece["dt"] * F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
+
+    def solved(p: Column) -> Column:
+        # Solves w x + dw x^2 / 2 = rest for the part x of the piece.
+        root = F.sqrt(F.greatest(p["w"] * p["w"] + 2 * p["dw"] * p["rest"], F.lit(0.0)))
+        x = F.when(p["w"] + root > 0, 2 * p["rest"] / (p["w"] + root)).otherwise(0.0)
+        return p["t"] + p["dt"] * F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
+
+    def within(area: Column) -> Column:
+        piece = F.coalesce(F.element_at(F.filter(pieces, lambda p: p["done"] <= area), -1), F.get(pieces, F.lit(0)))
+        rest = bound(piece, lambda p: F.struct(p["t"], p["w"], p["dt"], p["dw"], F.when(p["dt"] > 0, (area - p["done"]) / p["dt"]).otherwise(0.0).alias("rest")))
+        return bound(rest, solved)
+
+    return bound(share * (last["done"] + last["dt"] * (last["w"] + last["dw"] / 2)), within)
 
 
 def placed(docs: DataFrame) -> DataFrame:
@@ -119,7 +132,7 @@ def scheduled(docs: DataFrame, schedules: DataFrame, id_col: str = "doc_id", tex
         return F.struct(due(F.col("pieces"), first / F.greatest(demand, F.lit(1))).alias("position"), words.alias("words"))
 
     passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), one), lambda p: p["words"] > 0)
-    return rows.select("id", "source", "size", "source_size", "target", passes.alias("passes"))
+    return settle(rows.select("id", "source", "size", "source_size", "target", passes.alias("passes")))
 
 
 def mix(docs: DataFrame, schedules: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_passes: int = MAX_PASSES) -> DataFrame:
