@@ -11,12 +11,11 @@ No source is read more than a set number of times. What it can't give, the other
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import read, settle
+from eventlens.llm.spans import bound
 
 MAX_PASSES = 3
 BUCKET_ROWS = 5_000  # documents whose places in their source one task works out
@@ -55,11 +54,6 @@ def shared_targets(sources: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
         level = new
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def segments(schedule: Column) -> Column:
     """Pieces (t, w, dt, dw, done) of a schedule, an array of (time, weight); ``done`` is the area before."""
     empty = F.array().cast("array<struct<t:double,w:double,dt:double,dw:double,done:double>>")

@@ -68,9 +68,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return found.join(rows, "row", "left").select("id", F.coalesce("spans", none).alias("spans"), *counts)
 
 
+def count_of_kind(number: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long")
+
+
 def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, with how many look live and how many are copied examples."""
     found = find_secrets(read(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"] < len(BASE))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k[0]}") for i, k in enumerate(BASE)]
+    counts = [count_of_kind(i).alias(f"n_{k[0]}") for i, k in enumerate(BASE)]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"), "n_live", "n_examples")
