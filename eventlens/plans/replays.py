@@ -126,8 +126,7 @@ def run_hot_items_search_documents(spark: SparkSession, tables_dir: str, work: s
     """Publish click lines to a topic in arrival order, consume them from the start, rank, index."""
     base = work or work_dir(spark, "hot_items_search_documents")
     clicks = tables.read(prepare(spark), tables_dir, "user_behavior")
-    lines = render_click_lines(clicks)
-    # Every row is published (repeated deliveries too), positioned by its arrival.
+    lines = render_click_lines(tables.deliveries(clicks))
     topics.publish(topics.records(lines, F.col("line"), F.col("arrival_seq")), f"{base}/clicks")
     consumed = spark.read.parquet(f"{base}/clicks").select(F.col("value").cast("string").alias("line"), "record_id")
     docs = hot_items_documents(consumed)
