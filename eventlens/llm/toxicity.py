@@ -8,9 +8,11 @@ its stem, and sequences that neither class has seen say nothing.
 A word's weight is its log-likelihood under the toxic model less that under the ordinary one. A
 small logistic model on length-normalised weights turns them into a score between 0 and 1.
 
-The model is a stored table that grows with the labelled texts, so no process holds all of it.
-Documents are scored in blocks: a block asks once for each letter sequence of its words, by a
-join, and its documents meet the answers. So a common word costs no more than a rare one.
+The model is a stored table that grows with the labelled texts. New texts bring ever fewer new
+letter sequences, so it is usually small: then every task gets it, and documents are scored where
+they are read. A model of more than ``SHARED_KEYS`` sequences stays a table. Then documents are
+scored in blocks: a block asks once for each letter sequence of its words, by a join, and its
+documents meet the answers. So a common word costs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ CONTEXT = 1 << 56  # marks a key that stands for any letter unseen after a conte
 EDGES = b"\"'().,;:!?[]{}<>*|"
 FEATURES = 5
 BLOCK_CHARS = 64 << 20  # a block ends with the batch that reaches this many
+SHARED_KEYS = 4_000_000  # largest model that is sent to every task: 48 MB
+CACHED_WORDS = 500_000
 
 
 def sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,12 +65,9 @@ def asked(words: list[bytes]) -> np.ndarray:
 
 
 def word_weights(words: list[bytes], keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The weight of each word, from the fitted values of the keys that it asks for."""
+    """The weight of each word, from the fitted values of the keys that it asks for; keys are sorted."""
     if not words or not len(keys):
         return np.zeros(len(words))
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order].astype(float)
-
     def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         found = keys[at] == wanted
@@ -195,7 +196,12 @@ class ToxicityModel:
     def __init__(self, labelled: DataFrame, fit_fold: int):
         labelled = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), "fold")
         self.weights = settle(fit_weights(count_sequences(labelled.where(F.col("fold") != fit_fold))))
-        rows = self._described(labelled.where(F.col("fold") == fit_fold), "toxic").limit(FIT_ROWS).toArrow()
+        self.shared = None
+        if self.weights.count() <= SHARED_KEYS:
+            model = self.weights.toArrow().sort_by("key")
+            self.shared = labelled.sparkSession.sparkContext.broadcast((model["key"].to_numpy(), model["value"].to_numpy()))
+        fit = labelled.where(F.col("fold") == fit_fold).orderBy(F.xxhash64("text"), "text").limit(FIT_ROWS)
+        rows = self._described(fit, "toxic").toArrow()
         y = rows["toxic"].to_numpy().astype(float)
         if 0 < y.sum() < len(y):
             self.logistic = fit_logistic(np.array(rows["features"].to_pylist()), y)
@@ -204,12 +210,34 @@ class ToxicityModel:
             self.logistic = np.array([0.0] * FEATURES + [np.log(share / (1 - share))])
 
     def _described(self, rows: DataFrame, carried: str) -> DataFrame:
+        return self._described_by_join(rows, carried) if self.shared is None else self._described_in_place(rows, carried)
+
+    def _described_in_place(self, rows: DataFrame, carried: str) -> DataFrame:
+        shared = self.shared
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places: dict[bytes, int] = {}
+            weights = np.empty(0)
+            for batch in batches:
+                if len(places) > CACHED_WORDS:
+                    places, weights = {}, np.empty(0)
+                counts = [Counter(words_of(text)) for text in batch["text"].to_pylist()]
+                known = len(places)
+                used = [[places.setdefault(w, len(places)) for w in n] for n in counts]
+                weights = np.concatenate([weights, word_weights(list(islice(places, known, None)), *shared.value)])
+                found = [features(weights[at], np.fromiter(n.values(), np.int64, len(n))) if at else features(weights[:0], weights[:0]) for at, n in zip(used, counts, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch[carried], pa.array(found, pa.list_(pa.float64()))], [carried, "features"])
+
+        return rows.select(carried, "text").mapInArrow(describe, f"`{carried}` {rows.schema[carried].dataType.simpleString()}, features array<double>")
+
+    def _described_by_join(self, rows: DataFrame, carried: str) -> DataFrame:
         stored = settle(blocks(rows, carried))
         questions = stored.select(F.col("block").alias("block"), F.explode("keys").alias("key"))
         answers = questions.join(self.weights, "key").select("block", "key", "value")
 
         def describe(members: pa.Table, answers: pa.Table) -> pa.Table:
             lists = sorted((start, words) for start, words in zip(members["start"].to_pylist(), members["words"].to_pylist(), strict=True) if words)
+            answers = answers.sort_by("key")
             weights = word_weights([w for _, words in lists for w in words.split(b" ")], answers["key"].to_numpy(), answers["value"].to_numpy())
             texts = zip(members["used"].to_pylist(), members["times"].to_pylist(), strict=True)
             found = [features(weights[np.frombuffer(used, np.int32)], np.frombuffer(times, np.int32)) for used, times in texts]
