@@ -131,3 +131,18 @@ def explode_windows(
 ) -> DataFrame:
     """One row per (row, window containing it), with the window end in time units."""
     return df.withColumn(end_name, F.explode(window_end_units(time_units, size, slide)))
+
+
+def open_window_ends(rows: DataFrame, time_s: str, seen_s: str, keys: Sequence[str], size_s: int, slide_s: int, name: str = "views") -> DataFrame:
+    """Rows per window and keys, for windows (``end_s``) that were still open when each row arrived.
+
+    A window is open until a row at or past its end has arrived; ``seen_s`` is the largest time
+    among earlier rows. Rows are counted per slide and first open window before any is expanded.
+    """
+    first = lambda c: (F.floor(c / slide_s) * slide_s + slide_s).cast("bigint")
+    time, seen = F.col(time_s), F.col(seen_s)
+    cut = rows.select(*keys, first(time).alias("_pane"), F.greatest(first(time), first(seen)).alias("_first"))
+    last = F.col("_pane") + size_s - slide_s
+    counts = cut.where(F.col("_first") <= last).groupBy(*keys, "_pane", "_first").agg(F.count(F.lit(1)).alias("_n"))
+    ends = counts.select(*keys, "_n", F.explode(F.sequence("_first", last, F.lit(slide_s).cast("bigint"))).alias("end_s"))
+    return ends.groupBy("end_s", *keys).agg(F.sum("_n").alias(name))
