@@ -1,23 +1,20 @@
-"""User-function surface: scalar, per-task lifecycle, table-valued, mergeable aggregates and sinks.
+"""User functions: maps with a per-task lifecycle, and aggregates with accumulators that merge.
 
-Built-in operators never use these; they are for callers' own logic. All run vectorised on
-Arrow batches (pandas) inside executors.
+They are for logic that Spark's own expressions can't state. Both run on batches inside the
+executors.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def udf_scalar(fn: Callable[[pd.Series], pd.Series], return_type: str):
-    """Wrap a vectorised pandas function as a column function (usable in ``select``/``where``)."""
-    return F.pandas_udf(fn, return_type)
-
-
 def udf_with_lifecycle(df: DataFrame, setup: Callable[[dict], object], fn: Callable[[object, pd.DataFrame], pd.DataFrame],
                        teardown: Callable[[object], None], schema: str) -> DataFrame:
     """Map batches with per-task setup and teardown; ``setup`` sees the task's partition index."""
@@ -36,25 +33,65 @@ def udf_with_lifecycle(df: DataFrame, setup: Callable[[dict], object], fn: Calla
     return df.mapInPandas(run, schema)
 
 
-def udf_whole_window(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``fn`` to all rows of each group (for example a window and key) at once."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+def window_process(df: DataFrame, time_s: str, size_s: int, keys: list[str], fn: Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Call ``fn((start, end, *keys), batches)`` once for each tumbling window and key.
 
+    ``start`` and ``end`` are epoch seconds, the end exclusive. Rows come in batches, so a large
+    window need not fit in memory. Rows without a time are left out.
+    """
+    start = (F.floor(F.col(time_s) / size_s) * size_s).cast("long")
 
-def udf_sink(df: DataFrame, open_fn: Callable[[int], object], write_fn: Callable[[object, pd.DataFrame], None],
-             close_fn: Callable[[object], None]) -> None:
-    """Write every partition through user open/write/close hooks (one connection per task)."""
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin, *rest = (k.as_py() for k in key)
+        return fn((begin, begin + size_s, *rest), batches)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
+    return df.where(F.col(time_s).isNotNull()).groupBy(start.alias("_start"), *keys).applyInArrow(run, schema)
+
+
+OPEN_KEYS = 50_000  # accumulators that a task holds before it hands them on
 
-        ctx = TaskContext.get()
-        handle = open_fn(ctx.partitionId() if ctx else -1)
-        try:
-            for pdf in batches:
-                write_fn(handle, pdf)
-        finally:
-            close_fn(handle)
-        yield pd.DataFrame({"written": [1]})
 
-    df.mapInPandas(run, "written int").write.format("noop").mode("overwrite").save()
+def accumulate(df: DataFrame, keys: list[str], add: Callable[[object, pd.DataFrame], object]) -> DataFrame:
+    """``keys`` and ``state``: accumulators of each task's rows, several for a key at most.
+
+    ``add(state, rows)`` returns the accumulator with the rows of one key added; it starts from
+    None. Rows are folded before any shuffle, so a frequent key costs one accumulator a task.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict[tuple, object] = {}
+
+        def handed_on() -> pd.DataFrame:
+            out = pd.DataFrame(list(states), columns=keys)
+            out["state"] = [pickle.dumps(s) for s in states.values()]
+            states.clear()
+            return out
+
+        for batch in batches:
+            for key, rows in batch.groupby(keys, dropna=False, sort=False):
+                states[key] = add(states.get(key), rows)
+            if len(states) >= OPEN_KEYS:
+                yield handed_on()
+        if states:
+            yield handed_on()
+
+    return df.mapInPandas(run, ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys) + ", state binary")
+
+
+def merge_accumulators(states: DataFrame, keys: list[str], merge: Callable[[object, object], object], finish: Callable[[object], tuple] | None = None, schema: str = "state binary") -> DataFrame:
+    """One row per key: the merged accumulator, or with ``finish`` the columns of ``schema`` made from it.
+
+    ``merge`` must not depend on the order. Accumulators of a key are merged as they come in.
+    """
+    names = [part.split()[0] for part in schema.split(",")]
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        total = None
+        for state in rows["state"]:
+            new = pickle.loads(state)
+            total = new if total is None else merge(total, new)
+        values = finish(total) if finish else (pickle.dumps(total),)
+        return pd.DataFrame([(*key, *values)], columns=[*keys, *names])
+
+    columns = ", ".join(f"{k} {states.schema[k].dataType.simpleString()}" for k in keys)
+    return states.groupBy(*keys).applyInPandas(run, f"{columns}, {schema}")

@@ -44,12 +44,14 @@ def parse_activity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def parse_access_log(lines: DataFrame, time_format: str = "dd/MM/yyyy:HH:mm:ss") -> tuple[DataFrame, DataFrame]:
+def parse_access_log(lines: DataFrame, time_format: str = "dd/MM/yyyy:HH:mm:ss", more: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split web access-log lines on single spaces; fields 0, 2, 3, 5, 6 are ip, user, time, method, url.
 
     Trailing white space (carriage returns included) is removed first; the zone field is
-    ignored and times are read as UTC. Returns ``(accepted, rejected)``.
+    ignored and times are read as UTC. ``more`` names further fields by their place; they are null
+    where a line is too short. Returns ``(accepted, rejected)``.
     """
+    more = more or {}
     clean = F.regexp_replace(F.col("line"), "[ \\t\\n\\r\\f\\x0B]+$", "")
     parts = F.split(clean, " ", -1)
     ts = F.try_to_timestamp(_field(parts, 3), F.lit(time_format))
@@ -60,8 +62,9 @@ def parse_access_log(lines: DataFrame, time_format: str = "dd/MM/yyyy:HH:mm:ss")
     parsed = lines.select(
         "line", "arrival_seq", _field(parts, 0).alias("ip"), _field(parts, 2).alias("user_name"),
         ts.alias("ts"), _field(parts, 5).alias("method"), _field(parts, 6).alias("url"), reason.alias("reason"),
+        *[F.get(parts, F.lit(i)).alias(n) for n, i in more.items()],
     )
-    accepted = parsed.where(F.col("reason").isNull()).select("ip", "user_name", "ts", "method", "url", "arrival_seq")
+    accepted = parsed.where(F.col("reason").isNull()).select("ip", "user_name", "ts", "method", "url", "arrival_seq", *more)
     rejected = parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLS)
     return accepted, rejected
 

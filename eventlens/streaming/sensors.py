@@ -16,7 +16,7 @@ from eventlens.streaming.folds import Fold, FoldRun, Tables, fed_in_parts
 SILENCE_MS = 30 * 60_000
 DISORDER_MS = 5_000
 STEP_MS = 10 * 60_000
-END_MS = 253_402_300_799_000  # the end of the year 9999
+END_MS = 7_258_118_400_000  # the start of the year 2200
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -79,7 +79,7 @@ class SilenceAlerts(StatefulProcessor):
         due = waiting[:1] + ([] if silent or last is None else [last + self.silence_ms])
         if due:
             self.handle.registerTimer(min(due))
-        return pd.DataFrame({"sensor_id": [sensor] * len(events), "happened_ms": [t for t, _ in events], "event": [e for _, e in events]})
+        return pd.DataFrame([(sensor, t, e) for t, e in events], columns=["sensor_id", "happened_ms", "event"], dtype=object)
 
 
 def silence_alerts(accepted: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:

@@ -3,8 +3,8 @@
 import pytest
 
 from eventlens import tables
-from eventlens.plans import replays
-from eventlens.streaming import folds, sensors, traffic
+from eventlens.plans import etl, replays
+from eventlens.streaming import accounts, activity, folds, sensors, traffic
 
 
 def rows_of(df):
@@ -61,3 +61,57 @@ def test_silence_alerts(spark, request, scale):
     d = request.getfixturevalue(scale)
     found = sensors.run_silence_alerts(spark, d).selectExpr("sensor_id", "unix_millis(happened_at)", "event").collect()
     assert sorted(map(tuple, found)) == plain_silences(tables.read(spark, d, "sensor_readings").collect())
+
+
+def plain_takeovers(logins):
+    events, top = {}, None
+    for seq, user, ip, kind, t in sorted({(r.arrival_seq, r.user_id, r.ip or "", r.event_type, r.epoch_s) for r in logins}):
+        if top is None or t >= top - 3:
+            events.setdefault(user, []).append((t, seq, ip, kind == "fail"))
+        top = t if top is None else max(top, t)
+    out = []
+    for user, rows in events.items():
+        fails, used = [], set()
+        for t, seq, ip, fail in sorted(rows):
+            if fail:
+                fails.append((t, ip))
+                continue
+            if len(fails) >= 3 and fails[-1][0] - fails[-3][0] < 10 and ip and ip == fails[-1][1] and ip not in used:
+                out.append((user, ip, t, len(fails), seq))
+            used.add(ip)
+            fails = []
+    return sorted(out)
+
+
+@pytest.mark.parametrize("scale, parts", [("odd", 2), ("sf001", 2)])
+def test_login_alerts(spark, request, scale, parts, tmp_path):
+    logins = tables.read(spark, request.getfixturevalue(scale), "login_log")
+    found = folds.run_fold(logins, accounts.takeover_fold(), f"{tmp_path}/takeovers", parts).results("alerts")
+    assert sorted(map(tuple, found.selectExpr("user_id", "ip", "unix_seconds(logged_in_at)", "fails", "arrival_seq").collect())) == plain_takeovers(logins.collect())
+    run = folds.run_fold(logins, accounts.fail_pairs_fold(), f"{tmp_path}/pairs", parts)
+    assert rows_of(run.results("alerts")) == rows_of(replays.login_fail_pairs_bounded(tables.deliveries(logins).withColumn("is_fail", accounts.is_fail())))
+    assert run.results("late").count() > 0 or scale == "odd"
+
+
+def test_takeover_across_batches(spark, tmp_path):
+    """Made-up logins: a run of failures that a restart cuts in two."""
+    rows = [(1, "a", "fail", 10, 1), (1, "b", "fail", 12, 2), (1, "b", "fail", 13, 3), (2, "x", "success", 100, 4), (1, "b", "fail", 101, 5), (1, "b", "fail", 102, 6), (1, "b", "fail", 103, 7), (1, "b", "success", 200, 8), (2, "x", "fail", 300, 9)]
+    logins = spark.createDataFrame(rows, accounts.LOGIN)
+    found = folds.run_fold(logins, accounts.takeover_fold(), str(tmp_path / "job"), 3).results("alerts").collect()
+    assert [(r.user_id, r.ip, r.fails, r.arrival_seq) for r in found] == [(1, "b", 6, 8)]
+
+
+def test_first_per_day(spark, odd):
+    assert rows_of(activity.run_first_per_day_stream(spark, odd)) == rows_of(etl.first_per_day(etl.activity_events(spark, odd)))
+
+
+def test_old_days_leave_the_state(spark, tmp_path):
+    fold, day = activity.first_per_day_fold(), "timestamp_seconds({0}) event_minute, 1L user_id, 'v' view_type, '{1}' event_uuid, {2}L arrival_seq, {0}L t"
+    run = folds.FoldRun(spark, fold, str(tmp_path / "job"))
+    for batch, feed in enumerate([[(60, "a"), (120, "a")], [(180, "a"), (90_000, "a")], [(300_000, "b")], [(200, "a")]]):
+        rows = [spark.sql("SELECT " + day.format(t, e, 10 * batch + i)) for i, (t, e) in enumerate(feed)]
+        run._advance(rows[0].union(rows[1]) if len(rows) > 1 else rows[0], batch)
+    assert sorted(r.arrival_seq for r in run.results("kept").collect()) == [0, 11, 20]
+    assert [r.arrival_seq for r in run.results("late").collect()] == [30]
+    name = run._commits().orderBy("batch", ascending=False).first().name
+    assert spark.read.parquet(f"{run.folder}/state/passed/{name}").count() == 1
