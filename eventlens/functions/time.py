@@ -39,9 +39,3 @@ def parse_whole_seconds(text: str | Column) -> Column:
     """Decimal text of whole epoch seconds, trimmed; null when it does not parse."""
     t = strip_space(col_(text))
     return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("bigint"))
-
-
-def floor_to(value: str | Column, step: int) -> Column:
-    """Largest multiple of ``step`` not above ``value`` (epoch alignment)."""
-    v = col_(value)
-    return F.floor(v / F.lit(step)).cast("bigint") * F.lit(step)

@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, *exprs: Column | str) -> DataFrame:
-    """One row in, one row out: pick fields, add constants, compute expressions."""
-    return df.select(*exprs)
-
-
 def filter_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
     """Rows whose ``column`` starts with ``prefix`` (case-sensitive, no trimming)."""
     return df.where(F.col(column).startswith(prefix))
@@ -46,21 +41,3 @@ def triage(df: DataFrame, value: str, lo: float = 36.0, hi: float = 37.0, route:
         route,
         F.when(v > F.lit(hi), "alarm").when((v > F.lit(lo)) & (v < F.lit(hi)), "normal").otherwise("exception"),
     )
-
-
-def partition_by_key(df: DataFrame, key: str, n: int | None = None) -> DataFrame:
-    """Co-locate equal keys in one partition; rows are unchanged."""
-    return df.repartition(n, key) if n else df.repartition(key)
-
-
-def union_all(df: DataFrame, *others: DataFrame) -> DataFrame:
-    """Merge same-typed inputs, keeping duplicates."""
-    out = df
-    for o in others:
-        out = out.unionByName(o)
-    return out
-
-
-def co_map(left: DataFrame, right: DataFrame, left_exprs: Sequence[Column], right_exprs: Sequence[Column]) -> DataFrame:
-    """Map two differently shaped inputs into one output shape (a tagged union, not a join)."""
-    return left.select(*left_exprs).unionByName(right.select(*right_exprs), allowMissingColumns=True)

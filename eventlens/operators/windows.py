@@ -125,14 +125,6 @@ def window_distinct_count(
     return out.withColumn(END, to_timestamp_units(END, unit_ms)).withColumnRenamed(END, "window_end")
 
 
-def explode_windows(
-    df: DataFrame, time_units: str | Column, size: int, slide: int | None = None,
-    unit_ms: int = 1000, end_name: str = "window_end_units",
-) -> DataFrame:
-    """One row per (row, window containing it), with the window end in time units."""
-    return df.withColumn(end_name, F.explode(window_end_units(time_units, size, slide)))
-
-
 def open_window_ends(rows: DataFrame, time_s: str, seen_s: str, keys: Sequence[str], size_s: int, slide_s: int, name: str = "views") -> DataFrame:
     """Rows per window and keys, for windows (``end_s``) that were still open when each row arrived.
 

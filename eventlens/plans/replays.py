@@ -102,22 +102,10 @@ def hot_items_documents(lines: DataFrame, position: str = "record_id") -> DataFr
     return report.select("window_end", "ranking", doc.alias("document"))
 
 
-def run_hot_items_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hot_items_ascending(tables.read(prepare(spark), tables_dir, "user_behavior"))
-
-
-def run_unique_visitors_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unique_visitors_ascending(tables.read(prepare(spark), tables_dir, "user_behavior"))
-
-
 def run_ad_clicks_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ad_clicks_ascending(tables.read(prepare(spark), tables_dir, "ad_click_log"))
 
 
-def run_login_fail_pairs_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return login_fail_pairs_bounded(security.logins(prepare(spark), tables_dir))
-
-
 def run_order_timeout_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_timeout_ascending(orders.order_events(prepare(spark), tables_dir))
 

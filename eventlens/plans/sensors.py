@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import tables
-from eventlens.functions.text import decimal_text
 from eventlens.functions.time import millis_ts, utc_day_of_millis
 from eventlens.operators import routing
 from eventlens.operators.running import keyed_neighbors, prefix_aggregate, seq_bucket, time_bucket
@@ -197,13 +196,6 @@ def rise_alerts(df: DataFrame, hold_ms: int = 10_000) -> DataFrame:
     return alerts.select("sensor_id", millis_ts("x.armed").alias("armed_at"), millis_ts("x.fired").alias("fired_at"))
 
 
-def freezing_alarms(df: DataFrame, threshold: float = 32.0) -> DataFrame:
-    r = tables.deliveries(df.select(*READING_COLS))
-    return r.where(F.col("temperature") < threshold).withColumn(
-        "message", F.concat(F.lit("Freezing Alarm for "), F.col("sensor_id"))
-    )
-
-
 # --- gate by control switch ------------------------------------------------------------------
 
 def gate_by_switch(reads: DataFrame, switches: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:

@@ -49,21 +49,6 @@ def running_word_count(docs: DataFrame, docs_per_bucket: int = 50_000) -> DataFr
     return out.select("doc_id", "pos", "word", "n")
 
 
-def tumbling_word_count(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
-    """Token counts per processing-time window; rows are stamped with the time they are read."""
-    stamped = lines.select("line", F.current_timestamp().alias("ingested_at"))
-    toks = explode_tokens(stamped.where(F.col("line").isNotNull()), "line")
-    w = F.window("ingested_at", size)
-    return toks.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.end").alias("window_end"), "word", "n")
-
-
-def sql_group_sum(spark: SparkSession, df: DataFrame, view: str, key: str, value: str) -> DataFrame:
-    """Register ``df`` as ``view`` and total ``value`` per ``key`` with SQL."""
-    df.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT {key}, SUM({value}) AS total FROM {view} GROUP BY {key}")
-
-
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(tables.read(prepare(spark), tables_dir, "documents"))
 
@@ -72,10 +57,6 @@ def run_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_word_count(tables.read(prepare(spark), tables_dir, "documents"))
 
 
-def run_tumbling_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tumbling_word_count(tables.read(prepare(spark), tables_dir, "activity_lines"))
-
-
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 _TOKENS = """(SELECT doc_id, text, lang, source, unnest(list_filter(regexp_split_to_array(text, '[ \\t\\n\\r\\f\\v]+'), lambda t: t <> '')) AS word

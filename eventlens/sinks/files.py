@@ -14,7 +14,3 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -1,25 +1,13 @@
-"""Text sources: files of lines, literal rows, and landing folders read as streams."""
+"""Text files that land in a folder, read as a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path`` (column ``line``)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
-def source_literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A relation from literal records, for small dimensions and control rows."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def stream_text_lines(spark: SparkSession, location: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Unbounded stream of lines from files landing in ``location``."""
-    return (
-        spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)).text(location)
-        .withColumnRenamed("value", "line")
-    )
+def stream_text_lines(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded stream of lines (column ``line``) from the text files at ``location``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(location).withColumnRenamed("value", "line")

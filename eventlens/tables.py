@@ -35,14 +35,6 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder of Parquet files of one feed as a stream, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def deliveries(df: DataFrame, seq: str = "arrival_seq") -> DataFrame:
     """One row per delivery: drop repeated copies that share ``seq``."""
     return df.dropDuplicates([seq])

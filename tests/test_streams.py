@@ -1,10 +1,12 @@
 """Continuous jobs, stopped and resumed, against the same rules replayed over the whole table."""
 
+import time
+
 import pytest
 
 from eventlens import tables
 from eventlens.plans import etl, replays
-from eventlens.streaming import accounts, activity, folds, sensors, traffic
+from eventlens.streaming import accounts, activity, folds, sensors, traffic, words
 
 
 def rows_of(df):
@@ -115,3 +117,15 @@ def test_old_days_leave_the_state(spark, tmp_path):
     assert [r.arrival_seq for r in run.results("late").collect()] == [30]
     name = run._commits().orderBy("batch", ascending=False).first().name
     assert spark.read.parquet(f"{run.folder}/state/passed/{name}").count() == 1
+
+
+def test_words_of_different_windows_are_counted_apart(spark, tmp_path):
+    def deliveries():
+        for i, lines in enumerate((["a b a", "b"], ["a"])):
+            time.sleep(2.1 * i)
+            spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{tmp_path}/in/part-{i}")
+            yield
+
+    found = words.count_arriving_words(spark, f"{tmp_path}/in/part-*", str(tmp_path / "job"), deliveries(), "2 seconds").orderBy("window_end", "word").collect()
+    assert [(r.word, r.n) for r in found] == [("a", 2), ("b", 2), ("a", 1)]
+    assert found[0].window_end == found[1].window_end < found[2].window_end
