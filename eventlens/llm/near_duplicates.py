@@ -2,13 +2,15 @@
 
 Each text is hashed once into the bins of a single permutation. Empty bins borrow from a random
 filled one (optimal densification), so short texts have full signatures. Texts that agree on
-all bins of a band share a bucket. First each text meets one centre, the smallest of its buckets,
-so pairs grow with the texts, not with the square of a bucket.
+all bins of a band share a bucket. First each text meets the centres of its buckets, so pairs
+grow with the texts, not with the square of a bucket. They are judged by sketches, one byte of
+each bin, and the most alike centre is then compared in full.
 
 A star misses a link between two members that are both unlike the centre. So a bucket whose
 members are not all connected by then is compared in full: every member outside its leading
-component meets every other member. Large buckets are cut into blocks for that, and a task
-returns only the few links that connect more of them. Links are decided on full shingle sets.
+component meets every other member, first by sketches, and those that may be alike by their
+texts. Large buckets are cut into blocks for that, and a task returns only the few links that
+connect more of them. Links are decided on full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ BINS = BANDS * ROWS
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # For each empty bin, the order in which it asks the others for a value.
 ORDER = np.random.default_rng(7).permuted(np.tile(np.arange(BINS, dtype=np.uint16), (BINS, 1)), axis=1)
+SKETCH_SLACK = 25  # sets as alike as asked agree on at most this many points less of their sketches
 BLOCK_CHARS = 2 << 20  # of the texts that one comparison of a bucket holds on either side
 
 
@@ -49,8 +52,8 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
-    """The bucket of a shingle set in each band."""
+def band_keys(found: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The bucket of a shingle set in each band, and the sketch of the set."""
     where = ((found >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.intp)
     first = np.flatnonzero(np.diff(where, prepend=-1))
     filled, values = where[first], np.zeros(BINS, np.uint64)
@@ -63,23 +66,41 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64) * MIX
     for column in values.reshape(BANDS, ROWS).T:
         keys = scrambled(keys + column)
-    return keys.view(np.int64)
+    return keys.view(np.int64), values.astype(np.uint8).tobytes()
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """row, id, n_shingles, set_id (equal for equal sets; null for empty ones) and bucket keys."""
+    """row, id, n_shingles, set_id (equal for equal sets; null for empty ones), bucket keys and sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t.as_py(), size) for t in batch["text"]]
             ids = [int(scrambled(x * np.uint64(3)).sum().view(np.int64)) if len(x) else None for x in found]
-            keys = [band_keys(x) if len(x) else None for x in found]
+            keys, sketches = zip(*[band_keys(x) if len(x) else (None, None) for x in found], strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["id"], pa.array(map(len, found), pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["row", "id", "n_shingles", "set_id", "keys"],
+                [batch["row"], batch["id"], pa.array(map(len, found), pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["row", "id", "n_shingles", "set_id", "keys", "sketch"],
             )
 
-    return docs.mapInArrow(sign, "row long, id long, n_shingles long, set_id long, keys array<long>")
+    return docs.mapInArrow(sign, "row long, id long, n_shingles long, set_id long, keys array<long>, sketch binary")
+
+
+def bins_of(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def likely_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """For each b the pair (a, b) whose sketches agree most, if they agree enough to be linked."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = (bins_of(batch["sketch_a"]) == bins_of(batch["sketch_b"])).sum(1)
+            found = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(same.astype(np.int32))], ["a", "b", "same"])
+            yield found.filter(pa.array(100 * same >= (percent - SKETCH_SLACK) * BINS))
+
+    named = [sketches.select(F.col("set_id").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab"]
+    met = pairs.join(named[1], "b").join(named[0], "a").select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a long, b long, same int")
+    return met.groupBy("b").agg(F.max(F.struct("same", "a"))["a"].alias("a")).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -117,6 +138,29 @@ def connecting(sets: list[np.ndarray], roots: np.ndarray, outside: np.ndarray, p
     return edges
 
 
+def may_connect(cells: DataFrame, percent: int) -> DataFrame:
+    """The members of each cell whose sketches allow a link between an outside member and another root."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, group in enumerate(batch["members"]):
+                held = group.values
+                bins, roots = bins_of(held.field("sketch")), held.field("root").to_numpy()
+                needed = np.zeros(len(bins), bool)
+                for j in np.flatnonzero(held.field("outside").to_numpy(zero_copy_only=False)):
+                    alike = (100 * (bins == bins[j]).sum(1) >= (percent - SKETCH_SLACK) * BINS) & (roots != roots[j])
+                    if alike.any():
+                        needed |= alike
+                        needed[j] = True
+                at = np.flatnonzero(needed)
+                if len(at):
+                    rows = pa.RecordBatch.from_struct_array(held.take(pa.array(at)))
+                    where = [pa.repeat(batch[c][i], len(at)) for c in ("key", "cell")]
+                    yield pa.RecordBatch.from_arrays([*where, rows["set_id"], rows["root"], rows["outside"]], ["key", "cell", "set_id", "root", "outside"])
+
+    return cells.mapInArrow(compare, "key long, cell struct<x:int,y:int>, set_id long, root long, outside boolean")
+
+
 def unsettled_buckets(rows: DataFrame) -> DataFrame:
     """key, lead (the root of most members) and numbers of blocks, of buckets with several roots.
 
@@ -129,7 +173,7 @@ def unsettled_buckets(rows: DataFrame) -> DataFrame:
     return found.groupBy("members").agg(F.min("bucket").alias("bucket")).select("bucket.*")
 
 
-def remaining_links(rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def remaining_links(rows: DataFrame, texts: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of roots that are connected by a link inside a bucket of ``rows``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +192,9 @@ def remaining_links(rows: DataFrame, texts: DataFrame, size: int, percent: int)
     as_outside = F.transform(F.sequence(F.lit(0), F.col("n_all") - 1), lambda y: F.struct(place["n_outside"].alias("x"), y.alias("y")))
     dealt = rows.join(unsettled_buckets(rows), "key").withColumn("outside", F.col("root") != F.col("lead"))
     dealt = dealt.select("key", "set_id", "root", "outside", F.explode(F.when(F.col("outside"), F.array_union(as_any, as_outside)).otherwise(as_any)).alias("cell"))
-    cells = dealt.join(texts.select("set_id", "text"), "set_id").groupBy("key", "cell").agg(F.collect_list(F.struct("root", "outside", "text")).alias("members"))
+    members = F.collect_list(F.struct("set_id", "root", "outside", "sketch")).alias("members")
+    likely = may_connect(dealt.join(sketches, "set_id").groupBy("key", "cell").agg(members), percent)
+    cells = likely.join(texts.select("set_id", "text"), "set_id").groupBy("key", "cell").agg(F.collect_list(F.struct("root", "outside", "text")).alias("members"))
     return cells.select("members").mapInArrow(compare, "a long, b long")
 
 
@@ -158,12 +204,13 @@ def linked_sets(signed: DataFrame, docs: DataFrame, size: int, percent: int) ->
     members = sets.select("set_id", "row", F.explode("keys").alias("key"))
     stars = members.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last")).where("centre < last")
     active = settle(members.join(stars.select("key", "centre"), "key"))
-    nodes = settle(active.groupBy("set_id").agg(F.min("row").alias("row"), F.min("centre").alias("centre")))
+    nodes = settle(active.groupBy("set_id").agg(F.min("row").alias("row")))
+    sketches = signed.join(nodes.select("row"), "row").select("set_id", "sketch")
     texts = settle(docs.select("row", "text").join(nodes, "row").select("set_id", "text", F.length("text").alias("n_chars")))
-    pairs = nodes.where("set_id != centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
-    near = settle(components(confirmed(pairs, texts, size, percent)))
+    pairs = active.where("set_id != centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
+    near = settle(components(confirmed(likely_pairs(pairs, sketches, percent), texts, size, percent)))
     rooted = settle(texts.select("set_id", "n_chars").join(near.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
-    more = components(remaining_links(active.select("key", "set_id").join(rooted, "set_id"), texts, size, percent))
+    more = components(remaining_links(active.select("key", "set_id").join(rooted, "set_id"), texts, sketches, size, percent))
     last = rooted.join(more.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
     return last.select("set_id", F.coalesce("new", "root").alias("root")).where("set_id != root")
 
