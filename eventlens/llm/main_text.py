@@ -28,7 +28,7 @@ AROUND = frozenset(("aside", "dialog", "fieldset", "footer", "form", "header", "
 # Words of class, id and role attributes that name parts around an article.
 HINTS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-\w+|consent|cookies?|disqus|footer|form|header|login|masthead|menu|modal|nav\w*|newsletter|notice|pager|pagination"
-    r"|popup|promo\w*|recommend\w*|related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widgets?)(?![a-z])"
+    r"|popup|promo\w*|recommend\w*|related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widgets?)(?![a-z]|-(?:enabled|disabled|ready|on|off)\b)"
 )
 TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -50,6 +50,9 @@ BLOCKS = np.array(
         (70, 0.0, 12, 0.0, 55, 0.0, 0, 1), (40, 0.05, 70, 0.0, 35, 0.0, 0, 1), (25, 0.1, 45, 0.0, 50, 0.0, 0, 1), (8, 0.0, 3, 1.0, 65, 0.0, 0, 1),
         (12, 0.0, 60, 0.0, 80, 0.0, 0, 1), (150, 0.0, 2, 1.0, 6, 0.3, 0, 1), (30, 0.0, 8, 0.0, 22, 0.0, 0, 1), (6, 0.0, 48, 0.0, 70, 0.0, 0, 1),
         (2, 1.0, 1, 1.0, 3, 1.0, 0, 0), (5, 1.0, 60, 0.0, 4, 1.0, 0, 0), (20, 0.9, 4, 1.0, 15, 0.8, 0, 0), (4, 0.0, 2, 1.0, 3, 1.0, 0, 0),
+        (45, 0.0, 60, 0.0, 0, 0.0, 0, 1), (30, 0.0, 0, 0.0, 0, 0.0, 0, 1), (25, 0.0, 0, 0.0, 3, 1.0, 0, 1), (18, 0.0, 2, 1.0, 2, 1.0, 0, 1),
+        (50, 0.05, 70, 0.0, 2, 1.0, 0, 1), (22, 0.1, 5, 0.0, 1, 1.0, 0, 1), (90, 0.0, 1, 1.0, 4, 1.0, 0, 1), (16, 0.0, 45, 0.0, 2, 0.0, 0, 1),
+        (40, 0.9, 60, 0.0, 50, 0.0, 0, 0), (30, 0.8, 45, 0.0, 60, 0.0, 0, 0), (60, 0.95, 3, 1.0, 2, 1.0, 0, 0), (25, 1.0, 0, 0.0, 30, 0.0, 0, 0),
         (9, 0.0, 5, 1.0, 6, 0.6, 0, 0), (45, 0.7, 12, 0.5, 8, 1.0, 0, 0), (3, 0.0, 4, 0.0, 2, 0.0, 0, 0), (7, 0.4, 3, 0.5, 0, 0.0, 0, 0),
     ]
 )
