@@ -98,6 +98,11 @@ def prefix_aggregate(
     return out
 
 
+def with_stretch(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, ends: Column) -> DataFrame:
+    """Number the stretches of each key: a row for which ``ends`` holds is the last of its stretch."""
+    return prefix_aggregate(df, keys, order, bucket, {"stretch": ("count", F.when(ends, 1))}, inclusive=False)
+
+
 def keyed_neighbors(
     df: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import tables
-from eventlens.functions.time import utc_day_of_millis
+from eventlens.functions.time import millis_ts, utc_day_of_millis
+from eventlens.operators.running import time_bucket, with_stretch
 from eventlens.operators.windows import window_count
 from eventlens.session import prepare
 
@@ -48,6 +49,24 @@ def channel_daily(events: DataFrame) -> DataFrame:
     )
 
 
+def install_attribution(events: DataFrame) -> DataFrame:
+    """Each install with the first and last channel that the user touched since the install before it."""
+    order = ["epoch_ms", "arrival_seq"]
+    installed = F.col("behavior") == "INSTALL"
+    e = tables.deliveries(events.where(F.col("behavior").isin("BROWSE", "CLICK", "INSTALL")))
+    e = with_stretch(e, ["user_id"], order, time_bucket("epoch_ms", 86_400_000), installed)
+    touch = F.when(~installed & F.col("channel").isNotNull(), F.struct(*order, "channel"))
+    out = e.groupBy("user_id", "stretch").agg(
+        F.max(F.when(installed, F.struct(*order))).alias("install"), F.count(touch).alias("touches"), F.min(touch).alias("first"), F.max(touch).alias("last"))
+    return out.where(F.col("install").isNotNull()).select(
+        F.col("install.arrival_seq").alias("arrival_seq"), "user_id", millis_ts("install.epoch_ms").alias("installed_at"), "touches",
+        F.col("first.channel").alias("first_channel"), F.col("last.channel").alias("last_channel"))
+
+
+def run_install_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return install_attribution(tables.read(prepare(spark), tables_dir, "marketing_events"))
+
+
 def run_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by_channel(tables.read(prepare(spark), tables_dir, "marketing_events"))
 
@@ -81,3 +100,12 @@ SELECT CAST(epoch_ms(epoch_ms) AS DATE) AS day, channel,
        count(*) FILTER (WHERE behavior = 'UNINSTALL') AS uninstalls
 FROM (SELECT DISTINCT * FROM marketing_events) GROUP BY ALL
 """
+
+INSTALL_ATTRIBUTION_SQL = """
+WITH e AS (SELECT *, count(*) FILTER (WHERE behavior = 'INSTALL') OVER (PARTITION BY user_id ORDER BY epoch_ms, arrival_seq
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS installs FROM (SELECT DISTINCT * FROM marketing_events)),
+t AS (SELECT * FROM e WHERE behavior IN ('BROWSE', 'CLICK') AND channel IS NOT NULL)
+SELECT i.arrival_seq, i.user_id, epoch_ms(any_value(i.epoch_ms)) AS installed_at, count(t.arrival_seq) AS touches,
+       arg_min(t.channel, (t.epoch_ms, t.arrival_seq)) AS first_channel, arg_max(t.channel, (t.epoch_ms, t.arrival_seq)) AS last_channel
+FROM e i LEFT JOIN t ON t.user_id = i.user_id AND t.installs = i.installs WHERE i.behavior = 'INSTALL' GROUP BY i.arrival_seq, i.user_id
+"""

@@ -8,7 +8,7 @@ with many events never needs a sort of its whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import tables
@@ -107,6 +107,32 @@ def funnel_hourly(events: DataFrame, pays: DataFrame) -> DataFrame:
     )
 
 
+def payment_delays(events: DataFrame) -> DataFrame:
+    """Orders created per UTC hour, those paid, and the median and 95th-percentile delay in seconds.
+
+    Percentiles are delays that occur. They are read off the running number of orders per distinct
+    delay, so an hour's orders are never gathered.
+    """
+    def first(kind: str) -> Column:
+        return F.min(F.when(F.col("event_type") == kind, F.col("t")))
+
+    orders = events.groupBy("order_id").agg(first("create").alias("created"), first("pay").alias("paid")).where(F.col("created").isNotNull())
+    counts = orders.groupBy(F.floor(F.col("created") / HOUR_S).alias("hour"), (F.col("paid") - F.col("created")).alias("delay")).agg(F.count("*").alias("n"))
+    paid = F.when(F.col("delay").isNotNull(), F.col("n")).otherwise(0)
+    hour = Window.partitionBy("hour")
+    ranked = counts.withColumn("upto", F.sum(paid).over(hour.orderBy("delay"))).withColumn("paid", F.sum(paid).over(hour))
+
+    def reached(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("paid") * percent, F.col("delay")))
+
+    out = ranked.groupBy("hour").agg(F.sum("n").alias("orders"), F.max("paid").alias("paid_orders"), reached(50).alias("median_s"), reached(95).alias("p95_s"))
+    return out.select(seconds_ts(F.col("hour") * HOUR_S).alias("hour_start"), "orders", "paid_orders", "median_s", "p95_s")
+
+
+def run_payment_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payment_delays(order_events(prepare(spark), tables_dir))
+
+
 def run_timeout_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeout_pattern(order_events(prepare(spark), tables_dir))
 
@@ -188,3 +214,11 @@ SELECT epoch_ms((c // 3600) * 3600000) AS hour_start, count(*) AS created,
        count(*) FILTER (WHERE order_id IN (SELECT order_id FROM rc WHERE status = 'unmatched_order')) AS unmatched_orders
 FROM f GROUP BY 1
 """
+
+PAYMENT_DELAY_REPORT_SQL = f"""
+WITH o AS (SELECT order_id, min(t) FILTER (WHERE event_type = 'create') AS created, min(t) FILTER (WHERE event_type = 'pay') AS paid
+           FROM {_ORDERS} GROUP BY 1)
+SELECT epoch_ms((created // 3600) * 3600000) AS hour_start, count(*) AS orders, count(paid) AS paid_orders,
+       quantile_disc(paid - created, 0.5) AS median_s, quantile_disc(paid - created, 0.95) AS p95_s
+FROM o WHERE created IS NOT NULL GROUP BY 1
+"""

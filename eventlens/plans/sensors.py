@@ -7,13 +7,13 @@ Running values and neighbour comparisons are split by event-time hour (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import tables
 from eventlens.functions.time import millis_ts, utc_day_of_millis
 from eventlens.operators import routing
-from eventlens.operators.running import keyed_neighbors, prefix_aggregate, seq_bucket, time_bucket
+from eventlens.operators.running import keyed_neighbors, prefix_aggregate, seq_bucket, time_bucket, with_stretch
 from eventlens.operators.windows import window_aggregate
 from eventlens.session import prepare, work_dir
 
@@ -147,53 +147,105 @@ def jump_alerts(df: DataFrame, threshold: float = 10.0) -> DataFrame:
     )
 
 
+def _passages(times: Column, hold_ms: int) -> Column:
+    """What an hour does to a pending alert, for each rise that could be the first to arm after it.
+
+    Gives (that rise, the last rise of the hour that arms if it does), for the first rises only.
+    """
+    def add(found, t):
+        following = F.get(F.filter(found, lambda x: x["t"] >= t + hold_ms), F.lit(0))
+        return F.concat(F.array(F.struct(t.alias("t"), F.coalesce(following["last"], t).alias("last"))), F.filter(found, lambda x: x["t"] <= t + 2 * hold_ms))
+
+    return F.aggregate(F.reverse(times), F.array().cast("array<struct<t:bigint,last:bigint>>"), add)
+
+
+def _entries(hours: Column, start: Column, hold_ms: int) -> Column:
+    """The first rise that arms in each hour of a climb, from the hours' passages in order."""
+    def through(s, h):
+        first = F.get(F.filter(h["passages"], lambda x: x["t"] >= s["free"]), F.lit(0))
+        return F.struct(F.coalesce(first["last"] + hold_ms, s["free"]).alias("free"), F.concat(s["out"], F.array(F.struct(h["hour"].alias("hour"), first["t"].alias("entry")))).alias("out"))
+
+    zero = F.struct(start.alias("free"), F.array().cast("array<struct<hour:bigint,entry:bigint>>").alias("out"))
+    return F.aggregate(hours, zero, through)["out"]
+
+
+def _armed(times: Column, entry: Column, hold_ms: int) -> Column:
+    """The rises of one hour that arm: the entry, and each first one after a deadline."""
+    def arm(s, t):
+        return F.when(t >= s["free"], F.struct((t + hold_ms).alias("free"), F.concat(s["out"], F.array(t)).alias("out"))).otherwise(s)
+
+    return F.aggregate(times, F.struct(entry.alias("free"), F.array().cast("array<bigint>").alias("out")), arm)["out"]
+
+
 def rise_alerts(df: DataFrame, hold_ms: int = 10_000) -> DataFrame:
     """A rise arms a deadline ``hold_ms`` later unless one is pending; a fall cancels it.
 
-    Readings are cut into runs at each fall. Within a run only rises matter: the first rise
-    arms, the deadline fires unless the run's closing fall comes first, and the next arm is
-    the first rise at or after the deadline. The run's rise times are folded natively.
+    A *climb* is a row of rises without a fall or a pause of ``hold_ms`` between them, so its
+    first rise always arms. Which later ones arm depends on those before. A climb is therefore
+    cut by hour: each hour is summed up by what it does to a pending deadline, these few values
+    are chained, and then every hour is worked out by itself. No list spans more than an hour.
     """
     r = valued(df.select(*READING_COLS))
-    n = keyed_neighbors(r, ["sensor_id"], ORDER, hour_bucket(), ["temperature"], lags=1)
+    n = keyed_neighbors(r, ["sensor_id"], ORDER, hour_bucket(), ["temperature"])
     prev = F.col("prev_1.temperature")
-    step = (
-        n.withColumn("_rise", prev.isNotNull() & (F.col("temperature") > prev))
-        .withColumn("_fall", prev.isNotNull() & (F.col("temperature") < prev))
-    )
-    # Run id: number of falls at or before the reading; a fall closes the previous run.
-    runs = prefix_aggregate(step, ["sensor_id"], ORDER, hour_bucket(),
-                            {"_run": ("sum", F.col("_fall").cast("long"))})
-    runs = runs.withColumn("_run", F.coalesce("_run", F.lit(0)))
-    rises = runs.where("_rise").groupBy("sensor_id", "_run").agg(F.array_sort(F.collect_list("epoch_ms")).alias("_rises"))
-    closers = runs.where("_fall").select("sensor_id", (F.col("_run") - 1).alias("_run"), F.col("epoch_ms").alias("_close"))
-    per_run = rises.join(closers, ["sensor_id", "_run"], "left")
-    # Fold: state = (pending deadline or null, armed time, fired alerts).
-    init = F.struct(
-        F.lit(None).cast("long").alias("d"), F.lit(None).cast("long").alias("a"),
-        F.array().cast("array<struct<armed:bigint,fired:bigint>>").alias("out"),
-    )
+    moves = n.where(F.col("temperature") != prev).select("sensor_id", *ORDER, (F.col("temperature") > prev).alias("rise"))
+    moves = keyed_neighbors(moves, ["sensor_id"], ORDER, hour_bucket(), ["rise"])
+    after_rise = F.coalesce("prev_1.rise", F.lit(False))
+    goes_on = after_rise & (F.col("epoch_ms") - F.col("prev_1.epoch_ms") < hold_ms)
+    moves = prefix_aggregate(moves, ["sensor_id"], ORDER, hour_bucket(), {"climb": ("max", F.when(F.col("rise") & ~goes_on, F.struct(*ORDER)))})
+
+    climb = ["sensor_id", "climb"]
+    hours = moves.where("rise").groupBy(*climb, hour_bucket().alias("hour")).agg(F.sort_array(F.collect_set("epoch_ms")).alias("times"))
+    first_hour = F.col("hour") == time_bucket("climb.epoch_ms", HOUR_MS)
+    long_ones = hours.join(hours.where(~first_hour).select(*climb).distinct(), climb, "left_semi")
+    passed = long_ones.groupBy(*climb).agg(F.sort_array(F.collect_list(F.struct("hour", _passages(F.col("times"), hold_ms).alias("passages")))).alias("hours"))
+    entries = passed.select(*climb, F.inline(_entries(F.col("hours"), F.col("climb.epoch_ms"), hold_ms)))
+
+    entry = F.when(first_hour, F.col("climb.epoch_ms")).otherwise(F.col("entry"))
+    armed = hours.join(entries, [*climb, "hour"], "left").select(*climb, F.explode(_armed(F.col("times"), entry, hold_ms)).alias("armed"))
+    falls = moves.where(~F.col("rise") & after_rise).select(*climb, F.col("epoch_ms").alias("fall"))
+    deadline = F.col("armed") + hold_ms
+    alerts = armed.join(falls, climb, "left").where(F.col("fall").isNull() | (deadline <= F.col("fall")))
+    return alerts.select("sensor_id", millis_ts("armed").alias("armed_at"), millis_ts(deadline).alias("fired_at"))
+
 
-    def step_fn(s, t):
-        fire = s["d"].isNotNull() & (s["d"] <= t)
-        out = F.when(fire, F.concat(s["out"], F.array(F.struct(s["a"].alias("armed"), s["d"].alias("fired"))))).otherwise(s["out"])
-        pending = F.when(fire, F.lit(None).cast("long")).otherwise(s["d"])
-        armed = F.when(fire, F.lit(None).cast("long")).otherwise(s["a"])
-        return F.struct(
-            F.when(pending.isNull(), t + F.lit(hold_ms)).otherwise(pending).alias("d"),
-            F.when(pending.isNull(), t).otherwise(armed).alias("a"),
-            out.alias("out"),
-        )
+# --- series and episodes ----------------------------------------------------------------------
 
-    def finish(s):
-        last = F.when(
-            s["d"].isNotNull() & (F.col("_close").isNull() | (s["d"] <= F.col("_close"))),
-            F.array(F.struct(s["a"].alias("armed"), s["d"].alias("fired"))),
-        ).otherwise(F.array().cast("array<struct<armed:bigint,fired:bigint>>"))
-        return F.concat(s["out"], last)
+def measured(df: DataFrame) -> DataFrame:
+    """One delivery per arrival_seq, readings with a finite temperature only."""
+    return valued(df.select(*READING_COLS).where(F.abs("temperature") < float("inf")))
 
-    alerts = per_run.select("sensor_id", F.explode(F.aggregate("_rises", init, step_fn, finish)).alias("x"))
-    return alerts.select("sensor_id", millis_ts("x.armed").alias("armed_at"), millis_ts("x.fired").alias("fired_at"))
+
+def hourly_series(df: DataFrame) -> DataFrame:
+    """Mean temperature of every hour from a sensor's first reading to its last, without gaps.
+
+    A temperature holds until the next reading, the last one until its hour ends, and counts by
+    the time that it held within the hour.
+    """
+    n = keyed_neighbors(measured(df), ["sensor_id"], ORDER, hour_bucket(), [], lags=0, leads=1)
+    own = hour_bucket()
+    until = F.coalesce("next_1.epoch_ms", (own + 1) * HOUR_MS)
+    last = F.greatest(own, F.floor((until - 1) / HOUR_MS).cast("bigint"))
+    held = n.select("sensor_id", "temperature", "epoch_ms", own.alias("own"), until.alias("until"), F.explode(F.sequence(own, last)).alias("hour"))
+    ms = F.least("until", (F.col("hour") + 1) * HOUR_MS) - F.greatest("epoch_ms", F.col("hour") * HOUR_MS)
+    out = held.groupBy("sensor_id", "hour").agg(
+        F.count_if(F.col("hour") == F.col("own")).alias("readings"), (F.sum(F.col("temperature") * ms) / F.sum(ms)).alias("avg_temperature"))
+    return out.select("sensor_id", millis_ts(F.col("hour") * HOUR_MS).alias("hour_start"), "readings", "avg_temperature")
+
+
+def alarm_episodes(df: DataFrame, above: float = 37.0) -> DataFrame:
+    """Unbroken runs of readings above ``above``, ended by the sensor's next other reading.
+
+    Readings of exactly 0.0 come from dead probes and are left out.
+    """
+    alarm = F.col("temperature") > above
+    r = with_stretch(measured(df).where(F.col("temperature") != 0.0), ["sensor_id"], ORDER, hour_bucket(), ~alarm)
+    runs = r.groupBy("sensor_id", "stretch").agg(
+        F.min(F.when(alarm, F.struct(*ORDER))).alias("first"), F.min(F.when(~alarm, F.col("epoch_ms"))).alias("ended"),
+        F.count_if(alarm).alias("readings"), F.max("temperature").alias("peak_temperature"))
+    return runs.where(F.col("readings") > 0).select(
+        "sensor_id", F.col("first.arrival_seq").alias("first_seq"), millis_ts("first.epoch_ms").alias("started_at"),
+        millis_ts("ended").alias("ended_at"), "readings", "peak_temperature")
 
 
 # --- gate by control switch ------------------------------------------------------------------
@@ -303,6 +355,14 @@ def run_rise_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rise_alerts(readings(prepare(spark), tables_dir))
 
 
+def run_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_series(readings(prepare(spark), tables_dir))
+
+
+def run_alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alarm_episodes(readings(prepare(spark), tables_dir))
+
+
 def run_split_high_low(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = valued(readings(prepare(spark), tables_dir))
     return routing.split_select(r, "temperature", 30.0, ("high", "low")).select(*READING_COLS, "route")
@@ -476,3 +536,23 @@ SELECT r.sensor_id, r.day, count(*) AS readings, min(temperature) AS min_tempera
        coalesce(any_value(j.jumps), 0) AS jumps, count(*) FILTER (WHERE temperature < 32.0) AS freezing
 FROM r LEFT JOIN j USING (sensor_id, day) GROUP BY r.sensor_id, r.day
 """
+
+SENSOR_HOURLY_SERIES_SQL = """
+WITH r AS (SELECT *, epoch_ms // 3600000 AS own, lead(epoch_ms) OVER (PARTITION BY sensor_id ORDER BY epoch_ms, arrival_seq) AS nxt
+           FROM (SELECT DISTINCT * FROM sensor_readings) WHERE isfinite(temperature)),
+h AS (SELECT *, coalesce(nxt, (own + 1) * 3600000) AS until,
+             unnest(range(own, greatest(own, (coalesce(nxt, (own + 1) * 3600000) - 1) // 3600000) + 1)) AS hour FROM r),
+w AS (SELECT *, least(until, (hour + 1) * 3600000) - greatest(epoch_ms, hour * 3600000) AS ms FROM h)
+SELECT sensor_id, epoch_ms(hour * 3600000) AS hour_start, count(*) FILTER (WHERE hour = own) AS readings, sum(temperature * ms) / sum(ms) AS avg_temperature
+FROM w GROUP BY sensor_id, hour
+"""
+
+TEMPERATURE_ALARM_EPISODES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY epoch_ms, arrival_seq) AS n,
+                  lead(epoch_ms) OVER (PARTITION BY sensor_id ORDER BY epoch_ms, arrival_seq) AS nxt
+           FROM (SELECT DISTINCT * FROM sensor_readings) WHERE isfinite(temperature) AND temperature <> 0),
+a AS (SELECT *, n - row_number() OVER (PARTITION BY sensor_id ORDER BY epoch_ms, arrival_seq) AS run FROM r WHERE temperature > 37)
+SELECT sensor_id, arg_min(arrival_seq, n) AS first_seq, epoch_ms(min(epoch_ms)) AS started_at, epoch_ms(nullif(max_by(coalesce(nxt, -1), n), -1)) AS ended_at,
+       count(*) AS readings, max(temperature) AS peak_temperature
+FROM a GROUP BY sensor_id, run
+"""
