@@ -6,12 +6,15 @@ identifier, and the identifiers of a text, in order, are matched against ordered
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import read
 
-GPL_TERMS = "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"
+GNU_TERMS = "you can redistribute it and or modify it under the terms of the gnu {} public license as published by the free software foundation"
+GPL_TERMS, LGPL_TERMS, AGPL_TERMS = (GNU_TERMS.format(kind) for kind in ("general", "lesser general", "affero general"))
 LATER = "either version {} of the license or at your option any later version"
 # Sentences as they are cut, normalised: lower case, letters, digits and single spaces.
 SENTENCES = {
@@ -31,6 +34,14 @@ SENTENCES = {
     "gpl-terms": GPL_TERMS,
     "gpl-later": LATER.format(3),
     "gpl2-later": LATER.format(2),
+    "lgpl-terms": LGPL_TERMS,
+    "lgpl21-later": LATER.format("2 1"),
+    "lgpl-grant-cut": f"{LGPL_TERMS} {LATER.format(3)}",
+    "lgpl21-grant-cut": f"{LGPL_TERMS} {LATER.format('2 1')}",
+    "agpl-terms": AGPL_TERMS,
+    "agpl-grant-cut": f"{AGPL_TERMS} {LATER.format(3)}",
+    "mpl-form": "this source code form is subject to the terms of the mozilla public license v",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -48,20 +59,30 @@ RULES = (
     ("GPL-3.0", ("gpl3-notice",)), ("GPL-3.0", ("gpl-grant",)), ("GPL-2.0", ("gpl2-grant",)),
     ("GPL-3.0", ("gpl-grant-cut",)), ("GPL-2.0", ("gpl2-grant-cut",)),
     ("GPL-3.0", ("gpl-terms", "gpl-later")), ("GPL-2.0", ("gpl-terms", "gpl2-later")),
+    ("LGPL-3.0", ("lgpl-grant-cut",)), ("LGPL-2.1", ("lgpl21-grant-cut",)),
+    ("LGPL-3.0", ("lgpl-terms", "gpl-later")), ("LGPL-2.1", ("lgpl-terms", "lgpl21-later")),
+    ("AGPL-3.0", ("agpl-grant-cut",)), ("AGPL-3.0", ("agpl-terms", "gpl-later")),
+    ("MPL-2.0", ("mpl-form",)), ("Unlicense", ("unlicense",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")), ("ISC", ("isc-grant",)),
     ("CC-BY-4.0", ("cc-by",)), ("CC-BY-SA-4.0", ("cc-by-sa",)), ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("proprietary", ("reserved",)),
 )
+# Licences that a line "SPDX-License-Identifier: NAME" can name, and endings that GNU names may carry.
+SPDX = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "Unlicense", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0")
+SPDX_GNU = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+SPDX_LINES = {f"spdx-{name}{end}": name for names, ends in ((SPDX, ("",)), (SPDX_GNU, ("", "-only", "-or-later"))) for name in names for end in ends}
+SENTENCES |= {line: re.sub("[^a-z0-9]+", " ", line.replace("spdx-", "spdx license identifier ").lower()) for line in SPDX_LINES}
+RULES += tuple((name, (line,)) for line, name in SPDX_LINES.items())
 # A rule is not met where this sentence follows its last one: the BSD texts go on with them.
 NOT_BEFORE = {"BSD-2-Clause": "bsd-endorse", "proprietary": "bsd-grant"}
 # A sentence ends at a stop, exclamation or question mark, colon or semicolon before white space, at
 # a line without words, or before a line that starts as a licence does. Other line breaks are white
 # space, but a short notice may stand on a line alone.
-SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n[^\w\n]*(?=\n)|\n(?=[^\w\n]*(?:Licensed under|Permission is hereby|Permission to use|Redistribution and use|This program is free))"
+SENTENCE_END = r"(?<!SPDX-License-Identifier)[.!?:;]+(?=\s|$)|\n[^\w\n]*(?=\n)|\n(?=[^\w\n]*(?:Licensed under|Permission is hereby|Permission to use|Redistribution and use|This program is free|This Source Code Form|This is free and unencumbered|SPDX-License-Identifier))"
 LINE_END = r"\n"
 # Every sentence above has one of these words, so texts without them are not cut at all.
-MARKERS = r"(?i)licen[sc]e|permission|redistribut|rights\W+reserved"
+MARKERS = r"(?i)licen[sc]e|permission|redistribut|unencumbered|rights\W+reserved"
 # What comes before the fixed part of a sentence that names the holder.
 HOLDER = r"^neither the name of .* (?=nor the names of its contributors)"
 

@@ -34,6 +34,13 @@ BSD_3 = BSD_2 + """
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission.
 """
+LGPL = GPL.replace("program", "library").replace("GNU General", "GNU Lesser General")
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software."""
 
 
 def test_standard_texts(spark):
@@ -42,6 +49,15 @@ def test_standard_texts(spark):
         (GPL.format(";", ";", 2), ["GPL-2.0"]),
         ("Copyright (C) 2020 A. Holder\n" + GPL.format(";", ";", 2), ["GPL-2.0"]),
         (APACHE, ["Apache-2.0"]),
+        (LGPL.format(";", ";", "2.1"), ["LGPL-2.1"]),
+        (LGPL.format(":", ",", 3), ["LGPL-3.0"]),
+        (GPL.replace("GNU General", "GNU Affero General").format(":", ",", 3), ["AGPL-3.0"]),
+        (MPL, ["MPL-2.0"]),
+        ("A tool\n" + UNLICENSE, ["Unlicense"]),
+        ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+        ("/* Copyright A. Holder\n * SPDX-License-Identifier: GPL-2.0-or-later */\nint main;", ["GPL-2.0"]),
+        ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("SPDX-License-Identifier: unheard-of", []),
         (BSD_2, ["BSD-2-Clause"]),
         (BSD_3.format("the copyright holder"), ["BSD-3-Clause"]),
         (BSD_3.format("Holder Inc."), ["BSD-3-Clause"]),
