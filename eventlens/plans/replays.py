@@ -106,10 +106,6 @@ def run_ad_clicks_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ad_clicks_ascending(tables.read(prepare(spark), tables_dir, "ad_click_log"))
 
 
-def run_order_timeout_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_timeout_ascending(orders.order_events(prepare(spark), tables_dir))
-
-
 def run_hot_items_search_documents(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Publish click lines to a topic in arrival order, consume them from the start, rank, index."""
     base = work or work_dir(spark, "hot_items_search_documents")

@@ -1,4 +1,4 @@
-"""Timer job over sensor readings: alerts when a sensor falls silent, and when it comes back."""
+"""Continuous sensor jobs: alerts when a sensor falls silent or comes back, and when its temperature jumps."""
 
 from __future__ import annotations
 
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventlens import tables
+from eventlens.plans.sensors import jump_alerts
 from eventlens.session import prepare, work_dir
-from eventlens.streaming.folds import Fold, FoldRun, Tables, fed_in_parts
+from eventlens.streaming.folds import Fold, FoldRun, Tables, fed_in_parts, in_time_order, run_fold
 
+VALUED = "sensor_id string, epoch_ms long, temperature double, arrival_seq long"
 SILENCE_MS = 30 * 60_000
 DISORDER_MS = 5_000
 STEP_MS = 10 * 60_000
@@ -112,3 +114,28 @@ def run_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     alert()
     found = spark.read.schema("sensor_id string, happened_ms long, event string").parquet(f"{folder}/alerts")
     return found.select("sensor_id", F.timestamp_millis("happened_ms").alias("happened_at"), "event")
+
+
+def jump_fold(threshold: float = 10.0, disorder_ms: int = 8 * 3_600_000) -> Fold:
+    """Readings that differ from the sensor's reading before them by more than ``threshold``.
+
+    Readings wait until none from before them can follow, ``disorder_ms`` behind the newest, so a
+    late one still finds its place. Later ones go to ``late``. Beyond these the state holds the
+    last reading of each sensor.
+    """
+
+    def step(readings: DataFrame | None, now: int | None, state: Tables) -> tuple[Tables, Tables]:
+        late, ready, waiting = in_time_order(readings, state["waiting"], "epoch_ms", now, disorder_ms)
+        known = ready.unionByName(state["last"])
+        newest = known.groupBy("sensor_id").agg(F.max(F.struct("epoch_ms", "arrival_seq", "temperature")).alias("r"))
+        last = newest.select("sensor_id", "r.epoch_ms", "r.temperature", "r.arrival_seq")
+        return {"waiting": waiting, "last": last}, {"alerts": jump_alerts(known, threshold), "late": late}
+
+    alert = "sensor_id string, previous double, current double, at timestamp, arrival_seq long"
+    return Fold("epoch_ms", {"waiting": VALUED, "last": VALUED}, {"alerts": alert, "late": VALUED}, step)
+
+
+def run_jump_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature jumps from a stream of readings that is stopped half-way and resumed."""
+    readings = tables.read(prepare(spark), tables_dir, "sensor_readings").where(F.col("temperature").isNotNull())
+    return run_fold(readings, jump_fold(), work_dir(spark, "sensor_jump_alerts")).results("alerts")

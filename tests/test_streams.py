@@ -6,7 +6,9 @@ import pytest
 
 from eventlens import tables
 from eventlens.plans import etl, replays
-from eventlens.streaming import accounts, activity, folds, sensors, traffic, words
+from eventlens.plans import orders as order_jobs
+from eventlens.plans import sensors as sensor_jobs
+from eventlens.streaming import accounts, activity, folds, orders, sensors, traffic, words
 
 
 def rows_of(df):
@@ -129,3 +131,31 @@ def test_words_of_different_windows_are_counted_apart(spark, tmp_path):
     found = words.count_arriving_words(spark, f"{tmp_path}/in/part-*", str(tmp_path / "job"), deliveries(), "2 seconds").orderBy("window_end", "word").collect()
     assert [(r.word, r.n) for r in found] == [("a", 2), ("b", 2), ("a", 1)]
     assert found[0].window_end == found[1].window_end < found[2].window_end
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf001"])
+def test_order_timeouts(spark, request, scale):
+    d = request.getfixturevalue(scale)
+    found = rows_of(orders.run_order_timeout_stream(spark, d))
+    assert found == rows_of(replays.order_timeout_ascending(order_jobs.order_events(spark, d))) and found
+
+
+def test_orders_leave_the_state_when_their_deadline_has_passed(spark, tmp_path):
+    run = folds.FoldRun(spark, orders.order_timeout_fold(), str(tmp_path / "job"))
+    feeds = [("a", "create", 100, 1), ("b", "create", 101, 2), ("c", "pay", 102, 3)], [("a", "pay", 104, 4), ("c", "pay", 106, 5)], [("b", "pay", 107, 6), ("a", "pay", 50, 7)]
+    waiting = []
+    for batch, feed in enumerate(feeds):
+        run._advance(spark.createDataFrame(feed, orders.EVENT), batch)
+        name = run._commits().orderBy("batch", ascending=False).first().name
+        waiting.append(sorted(r.order_id for r in spark.read.parquet(f"{run.folder}/state/pending/{name}").collect()))
+    assert waiting == [["a", "b"], [], []]
+    run.finish()
+    assert [r.order_id for r in run.results("timeouts").collect()] == ["b"]
+    assert [r.arrival_seq for r in run.results("late").collect()] == [7]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf001"])
+def test_jump_alerts(spark, request, scale):
+    d = request.getfixturevalue(scale)
+    found = rows_of(sensors.run_jump_alerts_stream(spark, d))
+    assert found == rows_of(sensor_jobs.run_jump_alerts(spark, d)) and found
