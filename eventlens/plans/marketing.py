@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import tables
@@ -63,6 +63,30 @@ def install_attribution(events: DataFrame) -> DataFrame:
         F.col("first.channel").alias("first_channel"), F.col("last.channel").alias("last_channel"))
 
 
+def install_survival(events: DataFrame) -> DataFrame:
+    """Share of each channel's installs still kept, by their age in hours.
+
+    Installs never removed count as kept up to the newest event; they leave the installs at risk
+    at that age without lowering the share.
+    """
+    order = ["epoch_ms", "arrival_seq"]
+    newest = events.agg(F.max("epoch_ms")).first()[0]
+    removed = F.col("behavior") == UNINSTALL
+    e = tables.deliveries(events.where(removed | (F.col("behavior") == "INSTALL")))
+    e = with_stretch(e, ["user_id"], order, time_bucket("epoch_ms", 86_400_000), removed)
+    installs = e.groupBy("user_id", "stretch").agg(F.min(F.when(~removed, F.struct(*order, "channel"))).alias("install"), F.max(F.when(removed, F.col("epoch_ms"))).alias("end"))
+    age = F.floor((F.coalesce("end", F.lit(newest)) - F.col("install.epoch_ms")) / 3_600_000)
+    ages = installs.where(F.col("install").isNotNull()).groupBy(F.col("install.channel").alias("channel"), age.alias("age_hours")).agg(F.count("*").alias("n"), F.count("end").alias("removed"))
+    channel = Window.partitionBy("channel")
+    at_risk = ages.withColumn("at_risk", F.sum("n").over(channel.orderBy(F.col("age_hours").desc()))).where(F.col("removed") > 0)
+    kept = F.product(1 - F.col("removed") / F.col("at_risk")).over(channel.orderBy("age_hours"))
+    return at_risk.select("channel", "age_hours", "at_risk", "removed", kept.alias("kept_share"))
+
+
+def run_install_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return install_survival(tables.read(prepare(spark), tables_dir, "marketing_events"))
+
+
 def run_install_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return install_attribution(tables.read(prepare(spark), tables_dir, "marketing_events"))
 
@@ -109,3 +133,14 @@ SELECT i.arrival_seq, i.user_id, epoch_ms(any_value(i.epoch_ms)) AS installed_at
        arg_min(t.channel, (t.epoch_ms, t.arrival_seq)) AS first_channel, arg_max(t.channel, (t.epoch_ms, t.arrival_seq)) AS last_channel
 FROM e i LEFT JOIN t ON t.user_id = i.user_id AND t.installs = i.installs WHERE i.behavior = 'INSTALL' GROUP BY i.arrival_seq, i.user_id
 """
+
+INSTALL_SURVIVAL_SQL = """
+WITH e AS (SELECT *, lag(behavior) OVER w AS before FROM (SELECT DISTINCT * FROM marketing_events)
+           WHERE behavior IN ('INSTALL', 'UNINSTALL') WINDOW w AS (PARTITION BY user_id ORDER BY epoch_ms, arrival_seq)),
+i AS (SELECT channel, behavior, lead(epoch_ms) OVER (PARTITION BY user_id ORDER BY epoch_ms, arrival_seq) AS removed, epoch_ms
+      FROM e WHERE behavior = 'UNINSTALL' OR before IS DISTINCT FROM 'INSTALL'),
+a AS (SELECT channel, removed, (coalesce(removed, (SELECT max(epoch_ms) FROM marketing_events)) - epoch_ms) // 3600000 AS age_hours FROM i WHERE behavior = 'INSTALL'),
+n AS (SELECT channel, age_hours, count(*) AS n, count(removed) AS removed FROM a GROUP BY ALL),
+r AS (SELECT channel, age_hours, sum(n) OVER (PARTITION BY channel ORDER BY age_hours DESC)::BIGINT AS at_risk, removed FROM n)
+SELECT channel, age_hours, at_risk, removed, product(1 - removed / at_risk) OVER (PARTITION BY channel ORDER BY age_hours) AS kept_share FROM r WHERE removed > 0
+"""

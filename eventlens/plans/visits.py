@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import tables
@@ -38,6 +38,24 @@ def user_sessions(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     return out.select("user_id", seconds_ts("session_s").alias("session_start"), seconds_ts("end_s").alias("session_end"), "events", "views", "items", "buys")
 
 
+def peak_visitors(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
+    """For every UTC hour, the most visitors present in one second, and the first such second.
+
+    Visits become one count of arrivals less departures per second, so an hour has at most 3,600
+    rows to add up, however many visitors it has.
+    """
+    visits = with_session(clicks.select("user_id", *ORDER), gap_s).groupBy("user_id", "session_s").agg(F.max("epoch_s").alias("end_s"))
+    hours = F.sequence(F.floor(F.col("session_s") / HOUR_S), F.floor(F.col("end_s") / HOUR_S))
+    stays = visits.select("session_s", "end_s", F.explode(hours).alias("hour"))
+    came = F.struct(F.greatest("session_s", F.col("hour") * HOUR_S).alias("s"), F.lit(1).alias("change"))
+    left = F.struct((F.col("end_s") + 1).alias("s"), F.lit(-1).alias("change"))
+    changes = stays.select("hour", F.inline(F.array(came, left))).where(F.col("s") < (F.col("hour") + 1) * HOUR_S)
+    seconds = changes.groupBy("hour", "s").agg(F.sum("change").alias("change"))
+    present = seconds.withColumn("n", F.sum("change").over(Window.partitionBy("hour").orderBy("s")))
+    peaks = present.groupBy("hour").agg(F.max(F.struct("n", (-F.col("s")).alias("s"))).alias("peak"))
+    return peaks.select(seconds_ts(F.col("hour") * HOUR_S).alias("hour_start"), F.col("peak.n").alias("peak_visitors"), seconds_ts(-F.col("peak.s")).alias("peak_at"))
+
+
 def next_items(clicks: DataFrame, n: int = 5, gap_s: int = GAP_S) -> DataFrame:
     """The ``n`` other items that most visitors view directly after an item, within ``gap_s``."""
     views = page_view_rows(clicks.select("user_id", "item_id", "behavior", *ORDER))
@@ -86,6 +104,10 @@ def run_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_sessions(_clicks(spark, tables_dir))
 
 
+def run_peak_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_visitors(_clicks(spark, tables_dir))
+
+
 def run_next_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return next_items(_clicks(spark, tables_dir))
 
@@ -102,16 +124,23 @@ def run_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _CLICKS = "(SELECT DISTINCT * FROM user_behavior WHERE epoch_s IS NOT NULL)"
 
-USER_SESSIONS_SQL = f"""
-WITH c AS (SELECT *, coalesce(epoch_s - lag(epoch_s) OVER w > 1800, true)::INT AS starts FROM {_CLICKS}
+_SESSIONS = f"""WITH c AS (SELECT *, coalesce(epoch_s - lag(epoch_s) OVER w > 1800, true)::INT AS starts FROM {_CLICKS}
            WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, arrival_seq)),
-s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY epoch_s, arrival_seq) AS session FROM c)
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY epoch_s, arrival_seq) AS session FROM c)"""
+
+USER_SESSIONS_SQL = f"""{_SESSIONS}
 SELECT user_id, epoch_ms(min(epoch_s) * 1000) AS session_start, epoch_ms(max(epoch_s) * 1000) AS session_end, count(*) AS events,
        count(*) FILTER (WHERE behavior = 'pv') AS views, count(DISTINCT item_id) FILTER (WHERE behavior = 'pv') AS items,
        count(*) FILTER (WHERE behavior = 'buy') AS buys
 FROM s GROUP BY user_id, session
 """
 
+PEAK_VISITORS_HOURLY_SQL = f"""{_SESSIONS},
+v AS (SELECT unnest(range(min(epoch_s), max(epoch_s) + 1)) AS s FROM s GROUP BY user_id, session),
+n AS (SELECT s, count(*) AS n FROM v GROUP BY 1)
+SELECT epoch_ms((s // 3600) * 3600000) AS hour_start, max(n) AS peak_visitors, epoch_ms(arg_max(s, (n, -s)) * 1000) AS peak_at FROM n GROUP BY s // 3600
+"""
+
 NEXT_ITEM_SUGGESTIONS_SQL = f"""
 WITH v AS (SELECT *, lead(item_id) OVER w AS next_item_id, lead(epoch_s) OVER w AS next_s FROM {_CLICKS} WHERE behavior = 'pv'
            WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, arrival_seq)),

@@ -7,6 +7,8 @@ from tests.oracle import assert_same
 
 CASES = [
     (visits.run_user_sessions, visits.USER_SESSIONS_SQL),
+    (visits.run_peak_visitors, visits.PEAK_VISITORS_HOURLY_SQL),
+    (marketing.run_install_survival, marketing.INSTALL_SURVIVAL_SQL),
     (visits.run_next_items, visits.NEXT_ITEM_SUGGESTIONS_SQL),
     (visits.run_category_funnel, visits.CATEGORY_PURCHASE_FUNNEL_SQL),
     (visits.run_retention, visits.VISITOR_RETENTION_SQL),
