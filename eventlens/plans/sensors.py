@@ -193,6 +193,11 @@ def rise_alerts(df: DataFrame, hold_ms: int = 10_000) -> DataFrame:
     after_rise = F.coalesce("prev_1.rise", F.lit(False))
     goes_on = after_rise & (F.col("epoch_ms") - F.col("prev_1.epoch_ms") < hold_ms)
     moves = prefix_aggregate(moves, ["sensor_id"], ORDER, hour_bucket(), {"climb": ("max", F.when(F.col("rise") & ~goes_on, F.struct(*ORDER)))})
+    moves = moves.select("sensor_id", "epoch_ms", "rise", after_rise.alias("after_rise"), "climb")
+    # Stored, as several steps below start from it.
+    stored = work_dir(df.sparkSession, "climbs")
+    moves.write.parquet(stored)
+    moves = df.sparkSession.read.schema(moves.schema).parquet(stored)
 
     climb = ["sensor_id", "climb"]
     hours = moves.where("rise").groupBy(*climb, hour_bucket().alias("hour")).agg(F.sort_array(F.collect_set("epoch_ms")).alias("times"))
@@ -203,7 +208,7 @@ def rise_alerts(df: DataFrame, hold_ms: int = 10_000) -> DataFrame:
 
     entry = F.when(first_hour, F.col("climb.epoch_ms")).otherwise(F.col("entry"))
     armed = hours.join(entries, [*climb, "hour"], "left").select(*climb, F.explode(_armed(F.col("times"), entry, hold_ms)).alias("armed"))
-    falls = moves.where(~F.col("rise") & after_rise).select(*climb, F.col("epoch_ms").alias("fall"))
+    falls = moves.where(~F.col("rise") & F.col("after_rise")).select(*climb, F.col("epoch_ms").alias("fall"))
     deadline = F.col("armed") + hold_ms
     alerts = armed.join(falls, climb, "left").where(F.col("fall").isNull() | (deadline <= F.col("fall")))
     return alerts.select("sensor_id", millis_ts("armed").alias("armed_at"), millis_ts(deadline).alias("fired_at"))
