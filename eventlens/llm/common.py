@@ -47,6 +47,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{path}/rows")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it in either case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """Add a row number. Another read may number differently: :func:`settle` the rows to refer to them."""
     return docs.withColumn(name, F.monotonically_increasing_id())

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import hashes, numbered, read, settle, spaced_words
+from eventlens.llm.common import free_name, hashes, numbered, read, settle, spaced_words
 from eventlens.llm.components import components
 
 BANDS, ROWS = 30, 5  # a pair at a similarity of 0.8 is missed with a chance of 1 in 100,000
@@ -222,7 +222,7 @@ def find_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lower-cased, share at least ``percent`` of their union. Texts without words, null ones
     included, are linked with nothing. A null id counts as larger than any other.
     """
-    row = "near_duplicates_row"
+    row = free_name(docs, "row")
     return groups_of(settle(numbered(docs.select(id_col, text_col), row)), row, id_col, text_col, size, percent)
 
 
@@ -240,7 +240,7 @@ def groups_of(stored: DataFrame, row_col: str, id_col: str, text_col: str, size:
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one row left of each group of near duplicates."""
-    row = "near_duplicates_row"
+    row = free_name(docs, "row")
     stored = settle(numbered(docs, row))
     dropped = groups_of(stored, row, id_col, text_col, size, percent).where(~F.col("first")).select(F.col("row").alias(row))
     return stored.join(dropped, row, "left_anti").drop(row)

@@ -77,7 +77,25 @@ def test_copies(spark):
         assert r.keep_id == min(groups[plain])[1] and r.group_size == len(groups[plain])
     assert sum(r.kept for r in rows) == len(groups)
     assert b"".join(exact_duplicates.chunks(long.encode())) == long.encode()
-    assert exact_duplicates.drop_copies(table(spark, texts)).count() == len(groups)
+    kept = exact_duplicates.drop_copies(table(spark, texts))
+    assert kept.count() == len(groups) and kept.columns == table(spark, []).columns
+
+
+def test_copies_when_chunks_share_identifiers(spark):
+    """With identifiers of one byte most of the 400 chunks share theirs with another."""
+    made = np.random.default_rng(8)
+    long = ["".join(chr(97 + x) for x in made.integers(0, 26, 9000)) for _ in range(40)]
+    texts = [*enumerate(long + [f"t{i}" for i in range(300)] + long[:20])]
+    found = exact_duplicates.find_copies(table(spark, texts), id_bytes=1).collect()
+    assert {r.id: (r.keep_id, r.group_size) for r in found} == {i: (i % 340, 2 if i % 340 < 20 else 1) for i, _ in texts}
+    cut = exact_duplicates.cut_texts(table(spark, texts), "doc_id", "doc_id", "text")
+    chunks = {c for _, text in texts for c in exact_duplicates.chunks(text.encode())}
+    assert {bytes(r.sha256) for r in exact_duplicates.distinct_chunks(cut).collect()} == {hashlib.sha256(c).digest() for c in chunks}
+
+
+def test_large_group_of_copies(spark):
+    rows = exact_duplicates.find_copies(table(spark, [(i, "same text" if i % 3 else f"text {i}") for i in range(3000)])).collect()
+    assert {(r.keep_id, r.group_size) for r in rows if r.id % 3} == {(1, 2000)} and sum(r.kept for r in rows) == 1001
 
 
 @pytest.mark.parametrize("block_chars", [near_duplicates.BLOCK_CHARS, 20_000])
