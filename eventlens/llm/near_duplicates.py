@@ -32,6 +32,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 # For each empty bin, the order in which it asks the others for a value.
 ORDER = np.random.default_rng(7).permuted(np.tile(np.arange(BINS, dtype=np.uint16), (BINS, 1)), axis=1)
 SKETCH_SLACK = 25  # sets as alike as asked agree on at most this many points less of their sketches
+FILTER_WORDS = 1 << 18  # of 64 marks each, at most about 10 MB for each task
 BLOCK_CHARS = 2 << 20  # of the texts that one comparison of a bucket holds on either side
 
 
@@ -198,6 +199,23 @@ def remaining_links(rows: DataFrame, texts: DataFrame, sketches: DataFrame, size
     return cells.select("members").mapInArrow(compare, "a long, b long")
 
 
+def likely_rows(table: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of ``table`` that :func:`marks_of` may have marked. A join then moves few others.
+
+    Beyond some ten million marked rows the filter fills up and lets more pass, which costs
+    at most one shuffle of the table and changes no result.
+    """
+    place = F.pmod(F.xxhash64("row"), F.lit(64 * FILTER_WORDS))
+    placed = table.withColumn("word", F.shiftright(place, 6)).join(F.broadcast(marks), "word")
+    return placed.where(F.getbit("bits", place % 64) == 1).drop("word", "bits")
+
+
+def marks_of(rows: DataFrame) -> DataFrame:
+    """A filter of fixed size that has a mark for each ``row``."""
+    place = rows.select(F.pmod(F.xxhash64("row"), F.lit(64 * FILTER_WORDS)).alias("place"))
+    return place.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
+
+
 def linked_sets(signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``set_id`` and ``root`` of the sets that are connected to a smaller one."""
     sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("row"), F.first("keys").alias("keys"))
@@ -205,8 +223,9 @@ def linked_sets(signed: DataFrame, docs: DataFrame, size: int, percent: int) ->
     stars = members.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last")).where("centre < last")
     active = settle(members.join(stars.select("key", "centre"), "key"))
     nodes = settle(active.groupBy("set_id").agg(F.min("row").alias("row")))
-    sketches = signed.join(nodes.select("row"), "row").select("set_id", "sketch")
-    texts = settle(docs.select("row", "text").join(nodes, "row").select("set_id", "text", F.length("text").alias("n_chars")))
+    marks = settle(marks_of(nodes))
+    sketches = settle(likely_rows(signed.select("row", "sketch"), marks).join(nodes, "row").select("set_id", "sketch"))
+    texts = settle(likely_rows(docs.select("row", "text"), marks).join(nodes, "row").select("set_id", "text", F.length("text").alias("n_chars")))
     pairs = active.where("set_id != centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
     near = settle(components(confirmed(likely_pairs(pairs, sketches, percent), texts, size, percent)))
     rooted = settle(texts.select("set_id", "n_chars").join(near.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))

@@ -19,3 +19,9 @@ def test_split_changes_between_reads(spark, tmp_path, drop):
     finally:
         for name in changed:
             spark.conf.unset(name)
+
+
+def test_row_filter_keeps_every_marked_row(spark):
+    marked = spark.range(0, 200_000, 7).withColumnRenamed("id", "row")
+    kept = near_duplicates.likely_rows(spark.range(200_000).withColumnRenamed("id", "row"), near_duplicates.marks_of(marked))
+    assert kept.columns == ["row"] and kept.join(marked, "row").count() == marked.count() and kept.count() < 1.05 * marked.count()
