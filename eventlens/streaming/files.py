@@ -20,8 +20,11 @@ MAX_LINES_PER_FILE = 1_000_000
 
 
 def files_by_key(stream: DataFrame, key: str, value, out: str, checkpoint: str, available_now: bool = True):
-    """Write each row's ``value`` text under ``out/<key>=<k>/``; returns the started query."""
-    rows = stream.dropDuplicates(["arrival_seq"]).select(F.col(key), value.alias("value"))
+    """Write each row's ``value`` text under ``out/<key>=<k>/``; returns the started query.
+
+    The rows of a key come together first, so a batch adds one file per key, not one per key and task.
+    """
+    rows = stream.dropDuplicates(["arrival_seq"]).select(F.col(key), value.alias("value")).repartition(key)
     writer = (
         rows.writeStream.format("text").partitionBy(key).option("path", out)
         .option("checkpointLocation", checkpoint).outputMode("append")

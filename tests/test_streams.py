@@ -3,12 +3,13 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens import tables
 from eventlens.plans import etl, replays
 from eventlens.plans import orders as order_jobs
 from eventlens.plans import sensors as sensor_jobs
-from eventlens.streaming import accounts, activity, folds, orders, sensors, traffic, words
+from eventlens.streaming import accounts, activity, files, folds, orders, sensors, traffic, words
 
 
 def rows_of(df):
@@ -159,3 +160,12 @@ def test_jump_alerts(spark, request, scale):
     d = request.getfixturevalue(scale)
     found = rows_of(sensors.run_jump_alerts_stream(spark, d))
     assert found == rows_of(sensor_jobs.run_jump_alerts(spark, d)) and found
+
+
+def test_a_batch_adds_one_file_per_key(spark, tmp_path):
+    readings = spark.range(0, 2000, 1, 8).selectExpr("concat('s', id % 20) sensor_id", "id value", "id arrival_seq")
+    readings.write.parquet(f"{tmp_path}/landing")
+    feed = spark.readStream.schema(readings.schema).parquet(f"{tmp_path}/landing")
+    files.files_by_key(feed, "sensor_id", F.col("value").cast("string"), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(list((tmp_path / "out").glob("sensor_id=*/*.txt"))) == 20
+    assert spark.read.schema("value string, sensor_id string").text(f"{tmp_path}/out").distinct().count() == 2000
