@@ -14,7 +14,7 @@ from eventlens.functions.hashing import DEFAULT_BITS, bitmap_position
 from eventlens.operators.joins import asof_lookup, latest_per_key, lookup
 from eventlens.operators.ranking import ranking_report, top_n
 from eventlens.operators.running import prefix_aggregate, seq_bucket
-from eventlens.operators.windows import window_aggregate, window_count, window_distinct_count
+from eventlens.operators.windows import window_count, window_distinct_count, window_sums
 from eventlens.session import prepare, work_dir
 from eventlens.sinks.files import write_table
 
@@ -117,10 +117,7 @@ def window_mean_event_time(clicks: DataFrame, size_s: int = HOUR_S, slide_s: int
     """Mean event time of each item's page views per sliding window, whole milliseconds (truncated)."""
     views = page_view_rows(clicks.select("item_id", "behavior", "epoch_s", "arrival_seq"))
     ms = (F.col("epoch_s") * 1000).cast("decimal(38,0)")
-    out = window_aggregate(
-        views, "epoch_s", size_s, slide_s, ["item_id"],
-        {"_c": F.count(F.lit(1)), "_s": F.sum(ms)}, {"views": F.sum("_c"), "_total": F.sum("_s")},
-    )
+    out = window_sums(views, "epoch_s", size_s, slide_s, ["item_id"], {"_total": ms}, "views")
     return out.select("window_end", "item_id", "views", F.expr("CAST(_total div views AS BIGINT)").alias("mean_ms"))
 
 
