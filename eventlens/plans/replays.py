@@ -21,7 +21,7 @@ from eventlens.functions.text import csv_field
 from eventlens.functions.space import strip_space
 from eventlens.operators.lateness import with_watermark
 from eventlens.operators.ranking import top_n
-from eventlens.operators.windows import window_end_units
+from eventlens.operators.windows import open_parts, sums_by_window, window_end_units
 from eventlens.plans import ads, orders, security, traffic
 from eventlens.session import prepare, work_dir
 from eventlens.sinks import stores, topics
@@ -92,10 +92,12 @@ CLICK_LINE_SCHEMA = [("user_id", "bigint"), ("item_id", "bigint"), ("category_id
 def hot_items_documents(lines: DataFrame, position: str = "record_id") -> DataFrame:
     """Top three items per window from click lines, one search document per window."""
     parsed, _ = parse_delimited(lines.select("line", F.col(position).alias("arrival_seq")), CLICK_LINE_SCHEMA)
-    pv = parsed.where((F.col("behavior") == "pv") & F.col("epoch_s").isNotNull())
-    pairs = open_window_pairs(pv.select("item_id", "epoch_s", "arrival_seq"), "epoch_s", HOUR_S, 300)
-    counts = pairs.groupBy("_end", "item_id").agg(F.count(F.lit(1)).alias("views")).withColumn(
-        "window_end", F.timestamp_seconds("_end"))
+    pv = parsed.where((F.col("behavior") == "pv") & F.col("epoch_s").isNotNull()).select("item_id", "epoch_s", "arrival_seq")
+    # Views are read twice, and lines are costly to parse.
+    path = work_dir(lines.sparkSession, "click_line_views")
+    pv.write.parquet(path)
+    parts = open_parts(lines.sparkSession.read.schema(pv.schema).parquet(path), "epoch_s", ["item_id"], HOUR_S, 300)
+    counts = sums_by_window(parts, ["item_id"], ["views"], HOUR_S, 300).withColumn("window_end", F.timestamp_seconds("end_s"))
     ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()], 3)
     report = traffic.hot_items_report(ranked).withColumnRenamed("report", "ranking")
     doc = stores.json_document([("window_end", F.unix_millis("window_end")), ("ranking", F.col("ranking"))])
