@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def udf_with_lifecycle(df: DataFrame, setup: Callable[[dict], object], fn: Callable[[object, pd.DataFrame], pd.DataFrame],
@@ -51,11 +55,12 @@ def window_process(df: DataFrame, time_s: str, size_s: int, keys: list[str], fn:
 OPEN_KEYS = 50_000  # accumulators that a task holds before it hands them on
 
 
-def accumulate(df: DataFrame, keys: list[str], add: Callable[[object, pd.DataFrame], object]) -> DataFrame:
+def accumulate(df: DataFrame, keys: list[str], add: Callable[[object, np.recarray], object]) -> DataFrame:
     """``keys`` and ``state``: accumulators of each task's rows, several for a key at most.
 
     ``add(state, rows)`` returns the accumulator with the rows of one key added; it starts from
-    None. Rows are folded before any shuffle, so a frequent key costs one accumulator a task.
+    None. Rows come as records, as most keys have few of them and a table for each would cost more
+    than the work. They are folded before any shuffle, so a frequent key costs one accumulator a task.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,7 +73,13 @@ def accumulate(df: DataFrame, keys: list[str], add: Callable[[object, pd.DataFra
             return out
 
         for batch in batches:
-            for key, rows in batch.groupby(keys, dropna=False, sort=False):
+            if batch.empty:
+                continue
+            group = batch.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+            order = np.argsort(group, kind="stable")
+            starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+            names = batch[keys].iloc[order[starts]].itertuples(index=False, name=None)
+            for key, rows in zip(names, np.split(batch.iloc[order].to_records(index=False), starts[1:]), strict=True):
                 states[key] = add(states.get(key), rows)
             if len(states) >= OPEN_KEYS:
                 yield handed_on()
@@ -81,17 +92,16 @@ def accumulate(df: DataFrame, keys: list[str], add: Callable[[object, pd.DataFra
 def merge_accumulators(states: DataFrame, keys: list[str], merge: Callable[[object, object], object], finish: Callable[[object], tuple] | None = None, schema: str = "state binary") -> DataFrame:
     """One row per key: the merged accumulator, or with ``finish`` the columns of ``schema`` made from it.
 
-    ``merge`` must not depend on the order. Accumulators of a key are merged as they come in.
+    ``merge`` must not depend on the order. Python gets many keys at a time.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    found = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        for state in rows["state"]:
-            new = pickle.loads(state)
-            total = new if total is None else merge(total, new)
-        values = finish(total) if finish else (pickle.dumps(total),)
-        return pd.DataFrame([(*key, *values)], columns=[*keys, *names])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = [reduce(merge, map(pickle.loads, group)) for group in batch["states"].to_pylist()]
+            values = [finish(t) if finish else (pickle.dumps(t),) for t in totals]
+            columns = [pa.array([v[i] for v in values], field.type) for i, field in enumerate(found)]
+            yield pa.RecordBatch.from_arrays([*[batch[k] for k in keys], *columns], [*keys, *found.names])
 
     columns = ", ".join(f"{k} {states.schema[k].dataType.simpleString()}" for k in keys)
-    return states.groupBy(*keys).applyInPandas(run, f"{columns}, {schema}")
+    return states.groupBy(*keys).agg(F.collect_list("state").alias("states")).mapInArrow(run, f"{columns}, {schema}")

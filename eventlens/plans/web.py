@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate as accumulate_counts
 from urllib.parse import unquote_to_bytes
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +62,10 @@ def url_parameters_daily(hits: DataFrame) -> DataFrame:
     return by_address.groupBy("day", "name", "value").agg(F.sum("n").alias("uses"), F.count("ip").alias("addresses"))
 
 
-def add_sizes(weights: np.ndarray | None, rows: pd.DataFrame) -> tuple[int, int, dict[int, int]]:
+def add_sizes(weights: tuple | None, rows: np.recarray) -> tuple[int, int, dict[int, int]]:
     """Count response sizes by class. Class -1 is size 0; there are about 1,600 classes up to 12 digits."""
-    sizes = rows["bytes"].to_numpy()
-    classes = np.where(sizes > 0, np.ceil(np.log(np.maximum(sizes, 1)) / math.log(GROWTH)), -1).astype(int)
-    found = (len(sizes), int(sizes.sum()), dict(zip(*(x.tolist() for x in np.unique(classes, return_counts=True)), strict=True)))
+    sizes = rows["bytes"].tolist()
+    found = (len(sizes), sum(sizes), dict(Counter(math.ceil(math.log(n) / math.log(GROWTH)) if n else -1 for n in sizes)))
     return found if weights is None else merge_sizes(weights, found)
 
 
@@ -75,8 +76,8 @@ def merge_sizes(a: tuple, b: tuple) -> tuple[int, int, dict[int, int]]:
 def size_quantiles(total: tuple) -> tuple[int, int, float, float]:
     """responses, total bytes, median and 95th percentile; the last two within 1 %."""
     classes = sorted(total[2])
-    reached = np.cumsum([total[2][c] for c in classes])
-    picked = [classes[int(np.searchsorted(reached, math.ceil(total[0] * percent / 100)))] for percent in (50, 95)]
+    reached = list(accumulate_counts(total[2][c] for c in classes))
+    picked = [classes[bisect_left(reached, math.ceil(total[0] * percent / 100))] for percent in (50, 95)]
     # The middle of a class, seen from both of its ends.
     return total[0], total[1], *(0.0 if c < 0 else 2 * GROWTH**c / (1 + GROWTH) for c in picked)
 

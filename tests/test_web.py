@@ -58,3 +58,11 @@ def test_whole_windows_come_in_batches(spark):
     found = udf.window_process(rows, "t", 3600, ["key"], span, "start long, end long, key string, n long, most long").orderBy("start").collect()
     assert [tuple(r)[:4] for r in found] == [(0, 3600, "k", 199_995), (7200, 10800, "k", 5)]
     assert found[0].most <= 10_000
+
+
+def test_rows_of_rare_keys_come_as_records(spark):
+    """A table for each of many small groups would cost more than the work on it."""
+    rows = spark.range(0, 3000, 1, 2).selectExpr("id % 1500 key", "id")
+    parts = udf.accumulate(rows, ["key"], lambda ids, new: [*(ids or []), *[int(r.id) for r in new]])
+    total = udf.merge_accumulators(parts, ["key"], lambda a, b: a + b, lambda ids: (sum(ids), len(ids)), "total long, n int")
+    assert {r.key: (r.total, r.n) for r in total.collect()} == {k: (2 * k + 1500, 2) for k in range(1500)}
