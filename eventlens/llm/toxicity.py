@@ -13,6 +13,9 @@ letter sequences, so it is usually small: then every task gets it, and documents
 they are read. A model of more than ``SHARED_KEYS`` sequences stays a table. Then documents are
 scored in blocks: a block asks once for each letter sequence of its words, by a join, and its
 documents meet the answers. So a common word costs no more than a rare one.
+
+Labels come to the texts, not texts to the labels: long texts are read, counted and scored in the
+same task.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ FEATURES = 5
 BLOCK_CHARS = 64 << 20  # a block ends with the batch that reaches this many
 SHARED_KEYS = 4_000_000  # largest model that is sent to every task: 48 MB
 CACHED_WORDS = 500_000
+LABEL_WORDS = 1 << 19  # of 64 places each, in the table of labels that goes to every task: about 20 MB
+SEVERAL = 2  # stands for a document with more than one label
 
 
 def sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -200,8 +205,11 @@ class ToxicityModel:
         if self.weights.count() <= SHARED_KEYS:
             model = self.weights.toArrow().sort_by("key")
             self.shared = labelled.sparkSession.sparkContext.broadcast((model["key"].to_numpy(), model["value"].to_numpy()))
-        fit = labelled.where(F.col("fold") == fit_fold).orderBy(F.xxhash64("text"), "text").limit(FIT_ROWS)
-        rows = self._described(fit, "toxic").toArrow()
+        # Hashes alone choose the documents that fit the logistic model, so their texts stay where they are.
+        fit = labelled.where(F.col("fold") == fit_fold).select(F.struct(F.xxhash64("text").alias("hash"), "toxic").alias("drawn"), "text")
+        last = fit.select("drawn.hash").orderBy("hash").limit(FIT_ROWS).agg(F.max("hash")).first()[0]
+        drawn = self._described(fit.where(F.col("drawn.hash") <= F.lit(last).cast("long")), "drawn")
+        rows = drawn.select("drawn.*", "features").orderBy("hash", "toxic").limit(FIT_ROWS).toArrow()
         y = rows["toxic"].to_numpy().astype(float)
         if 0 < y.sum() < len(y):
             self.logistic = fit_logistic(np.array(rows["features"].to_pylist()), y)
@@ -256,11 +264,32 @@ class ToxicityModel:
 FOLDS, HELD_OUT, FIT_FOLD = 5, 0, 1
 
 
+def labelled_texts(docs: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The join of ``docs`` with ``marked`` (doc_id and toxic, 0 or 1) in two parts: doc_id, text and toxic.
+
+    Ids are hashed to places of a table of fixed size, which has the label of each place where all
+    documents agree. The first part takes its labels from there, without a shuffle. The second part
+    joins the documents of the other places, and those with several labels. Beyond some ten million
+    documents more places are shared, which costs at most one shuffle of the texts and changes no row.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * LABEL_WORDS))
+    label = marked.groupBy("doc_id").agg(F.when(F.count("*") == 1, F.max("toxic").cast("int")).otherwise(SEVERAL).alias("label"))
+    held = docs.select("doc_id").join(label, "doc_id", "left").groupBy(place.alias("place")).agg(*[f(F.coalesce("label", F.lit(-1))).alias(n) for n, f in (("least", F.min), ("most", F.max))])
+    # Both marks of a place are set where its documents differ, and none where they have no label.
+    differ, bit = F.expr(f"least != most or most = {SEVERAL}"), F.expr("shiftleft(1L, cast(place % 64 as int))")
+    marks = [F.bit_or(F.when(differ | (F.col("most") == value), bit).otherwise(F.lit(0))).alias(name) for value, name in enumerate(("ordinary", "toxic"))]
+    table = settle(held.where("most >= 0").groupBy(F.shiftright("place", 6).alias("word")).agg(*marks))
+    placed = docs.select("doc_id", "text", place.alias("place")).withColumn("word", F.shiftright("place", 6)).join(F.broadcast(table), "word")
+    found = placed.select("doc_id", "text", *[F.getbit(n, F.col("place") % 64).cast("int").alias(n) for n in ("ordinary", "toxic")])
+    shared = found.where("ordinary = 1 and toxic = 1").select("doc_id", "text")
+    return found.where("ordinary != toxic").select("doc_id", "text", "toxic"), shared.join(marked.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+
+
 def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of the labelled documents, without those whose CRC-32 of doc_id leaves 0 by 5."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
-    marked = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").withColumn("fold", fold).where(F.col("fold") != HELD_OUT)
-    return ToxicityModel(docs.select("doc_id", "text").join(marked, "doc_id"), FIT_FOLD)
+    known, joined = labelled_texts(*[t.where("doc_id is not null").where(fold != HELD_OUT) for t in (docs, labels.where("toxic in (0, 1)"))])
+    return ToxicityModel(known.unionAll(joined).withColumn("fold", fold), FIT_FOLD)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:

@@ -19,6 +19,19 @@ def test_shared_and_joined_models_agree(spark, odd, monkeypatch):
         assert x[0] == y[0] and x[1] == pytest.approx(y[1], abs=1e-6)
 
 
+@pytest.mark.parametrize("words", [toxicity.LABEL_WORDS, 1])
+def test_labels_come_to_the_texts(spark, monkeypatch, words):
+    """Only documents that share a place with others, or have several labels, are joined by their ids."""
+    monkeypatch.setattr(toxicity, "LABEL_WORDS", words)
+    docs = spark.createDataFrame([(i % 290, f"text {i}") for i in range(300)], "doc_id long, text string")
+    labels = [(i, int(i % 7 == 0)) for i in range(0, 320, 2)] + [(4, 0), (6, 1)]
+    marked = spark.createDataFrame(labels, "doc_id long, toxic int")
+    known, joined = (part.collect() for part in toxicity.labelled_texts(docs, marked))
+    assert sorted(known + joined) == sorted(docs.join(marked, "doc_id").collect())
+    if words > 1:
+        assert {r.doc_id for r in joined} == {4, 6} and len(known) > 100
+
+
 def test_held_out_documents(spark, sf0001):
     """A toxic held-out document scores above an ordinary one in most cases."""
     folder = sf0001.replace("sf0.001", "sf0.1")
