@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 _WORD = bytes(_LOWER[b] if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 BATCH_BYTES = 16 << 20
 SPACES = b" \t\n\x0b\x0c\r"
+_held: dict[tuple[Callable[[str], Any], str], Any] = {}
 
 
 def alnum_words(text: str) -> list[bytes]:
@@ -32,6 +37,24 @@ def hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def held(make: Callable[[str], Any], key: str) -> Any:
+    """``make(key)``, held in this process for the next tasks of the same step."""
+    if (make, key) not in _held:
+        let_go()
+        _held[make, key] = make(key)
+    return _held[make, key]
+
+
+def let_go() -> None:
+    """Free what an earlier step holds in this process.
+
+    Spark runs the tasks of many steps in one Python process. Without this, a tokenizer and its
+    words, up to 200 MB, would stay while other steps need the memory.
+    """
+    _held.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id`` and ``text`` (null as empty), free of the input's other columns and their names."""
     return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import SPACES, free_name, numbered, read, settle
+from eventlens.llm.common import SPACES, free_name, let_go, numbered, read, settle
 
 MIN_CHUNK, MEAN_BITS, MAX_CHUNK = 256, 10, 8192
 ID_BYTES = 8
@@ -52,6 +52,7 @@ def cut_texts(docs: DataFrame, row_col: str, id_col: str, text_col: str, id_byte
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             sizes, sums, lists = [], [], []
             for text in batch["text"]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import free_name, hashes, numbered, read, settle, spaced_words
+from eventlens.llm.common import free_name, hashes, let_go, numbered, read, settle, spaced_words
 from eventlens.llm.components import components
 
 BANDS, ROWS = 30, 5  # a pair at a similarity of 0.8 is missed with a chance of 1 in 100,000
@@ -74,6 +74,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     """row, id, n_shingles, set_id (equal for equal sets; null for empty ones), bucket keys and sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             found = [shingles(t.as_py(), size) for t in batch["text"]]
             ids = [int(scrambled(x * np.uint64(3)).sum().view(np.int64)) if len(x) else None for x in found]
@@ -94,6 +95,7 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFra
     """For each b the pair (a, b) whose sketches agree most, if they agree enough to be linked."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             same = (bins_of(batch["sketch_a"]) == bins_of(batch["sketch_b"])).sum(1)
             found = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(same.astype(np.int32))], ["a", "b", "same"])
@@ -108,6 +110,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     """The pairs (a, b) whose full shingle sets share at least ``percent`` of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         cached = lru_cache(64)(lambda text: shingles(text, size))
         for batch in batches:
             kept = []
@@ -143,6 +146,7 @@ def may_connect(cells: DataFrame, percent: int) -> DataFrame:
     """The members of each cell whose sketches allow a link between an outside member and another root."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             for i, group in enumerate(batch["members"]):
                 held = group.values
@@ -178,6 +182,7 @@ def remaining_links(rows: DataFrame, texts: DataFrame, sketches: DataFrame, size
     """Pairs of roots that are connected by a link inside a bucket of ``rows``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         cached = lru_cache(2048)(lambda text: shingles(text, size))
         for batch in batches:
             edges = []

@@ -11,14 +11,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import numbered, read, texts_of
+from eventlens.llm.common import held, numbered, read, texts_of
 from eventlens.session import work_dir
 
 END_ID = 1
@@ -79,9 +78,8 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words) if None in ids else ids) for words, ids in zip(parts, found, strict=True)]
 
 
-@lru_cache(1)
 def tokenizer_at(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+    return held(WordTokenizer, path)
 
 
 def encode_boundaries(ends: np.ndarray) -> tuple[int, bytes, bytes]:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import read, settle, spaced_words
+from eventlens.llm.common import let_go, read, settle, spaced_words
 
 LETTERS = 6  # bytes of a sequence: the predicted one and those before it
 DISCOUNT = 0.75
@@ -102,6 +102,7 @@ def blocks(rows: DataFrame, carried: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         size = BLOCK_CHARS
         for batch in batches:
             if not len(batch):
@@ -140,6 +141,7 @@ def count_sequences(labelled: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             seen = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
@@ -224,6 +226,7 @@ class ToxicityModel:
         shared = self.shared
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            let_go()
             places: dict[bytes, int] = {}
             weights = np.empty(0)
             for batch in batches:

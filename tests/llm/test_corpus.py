@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -121,6 +122,19 @@ def test_near_duplicates_by_brute_force(spark, words, monkeypatch, block_chars):
     assert sum(r.first for r in found) == len(set(root))
 
 
+def test_other_steps_free_the_tokenizer():
+    class Rows:
+        def mapInArrow(self, function, schema):
+            return list(function(iter([])))
+
+    words = token_shards.tokenizer_at(TOKENIZER)
+    assert token_shards.tokenizer_at(TOKENIZER) is words
+    left = weakref.ref(words)
+    del words
+    assert near_duplicates.signatures(Rows(), 4) == []
+    assert left() is None
+
+
 def test_toxicity_finds_stems_it_was_not_shown(spark, words):
     pick, rows = random.Random(4), []
     for i in range(600):
