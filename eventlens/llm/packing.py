@@ -59,8 +59,8 @@ def measured(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, source
         words = tokenizer_at(tokenizer)
         for batch in batches:
             sizes, clusters = [], []
-            for i in range(0, len(batch), 256):
-                for ids in words.encode([t or "" for t in batch["text"].slice(i, 256).to_pylist()]):
+            for i in range(0, len(batch), 1024):
+                for ids in words.encode(batch["text"].slice(i, 1024).fill_null("")):
                     sizes.append(len(ids) // words.width + 1)
                     clusters.append(zlib.crc32(ids) << 31 | zlib.adler32(ids) >> 1)
             yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], batch["source"], pa.array(sizes, pa.int64()), pa.array(clusters, pa.int64())], ["row", "id", "source", "n", "cluster"])

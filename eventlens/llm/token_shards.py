@@ -9,11 +9,13 @@ set bit lets :class:`Boundaries` find one document without decoding the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ END_ID = 1
 SHARD_BYTES = 8 << 20
 CACHED_WORDS = 1_000_000  # about 200 MB
 MARK = "<|endoftext|>"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")  # without "<", which may begin a special token
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")  # SPLIT for such words in lower case
 SAMPLED = 64
 SHARD = "part int, seq int, first long, n_ids long, width int, ids binary, doc_ids array<long>, low_bits int, low binary, high binary"
 
@@ -39,24 +44,40 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.merge = self.tokenizer.model.tokenize
+        self.letters = {c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        self.cuts_plainly = SPLIT in str(self.tokenizer.pre_tokenizer)
         self.known: dict[str, bytes] = {}
 
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode words of ASCII and Western letters, which need no normalising but lower case.
+
+        Their parts, such as a name and the comma after it, stand in many words. So each part goes
+        to the merges once.
+        """
+        known = self.known
+        for word in words:
+            parts = PARTS.findall(word.lower())
+            for part in parts:
+                if part not in known:
+                    known[part] = b"".join([x.id.to_bytes(self.width, "little") for x in self.merge(part if part.isascii() else part.translate(self.letters))])
+            if len(parts) > 1 or parts[0] != word:
+                known[word] = b"".join([known[part] for part in parts])
+
     def _learn(self, new: list[str]) -> None:
-        """Encode words in long runs, which costs far less than one call a word.
+        """Encode words, most of them in long runs, which costs far less than one call a word.
 
-        A special token, which no other text can give, marks where each word ends. Words of ASCII
-        letters need no normalising but lower case, so they go straight to the merges.
+        A special token, which no other text can give, marks where each word ends.
         """
+        if self.cuts_plainly:
+            self._learn_plain([w for w in new if PLAIN.fullmatch(w)])
+            new = [w for w in new if w not in self.known]
         mark, kind = self.tokenizer.token_to_id(MARK), np.dtype(f"<u{self.width}")
-        for word in new:
-            if word.isascii() and word.isalpha():
-                self.known[word] = b"".join([x.id.to_bytes(self.width, "little") for x in self.merge(word.lower())])
-        new = [w for w in new if not (w.isascii() and w.isalpha())]
         alone = [w for w in new if MARK in w or mark is None]
         new = [w for w in new if MARK not in w] if mark is not None else []
         runs = [new[i : i + 2000] for i in range(0, len(new), 2000)]
@@ -69,13 +90,18 @@ class WordTokenizer:
         for word in alone:
             self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, kind).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """Only the distinct words of ``texts`` become Python objects; Arrow cuts and joins the rest."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self.known.get, words)) for words in parts]
-        self._learn(list({w for words, ids in zip(parts, found, strict=True) if None in ids for w, x in zip(words, ids, strict=True) if x is None}))
-        return [b"".join(map(self.known.__getitem__, words) if None in ids else ids) for words, ids in zip(parts, found, strict=True)]
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        places = words.flatten().dictionary_encode()
+        # Words hold no space. So one long string gives them all, faster than one by one.
+        distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(places.dictionary)], places.dictionary), " ")[0].as_py().split(" ")
+        ids = list(map(self.known.get, distinct))
+        self._learn([w for w, x in zip(distinct, ids, strict=True) if x is None])
+        ids = pa.array([self.known[w] if x is None else x for w, x in zip(distinct, ids, strict=True)], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(places.indices)), b"").to_pylist()
 
 
 def tokenizer_at(path: str) -> WordTokenizer:

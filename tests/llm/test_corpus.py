@@ -58,6 +58,24 @@ def test_shards_round_trip(spark, tmp_path):
         at += len(ids)
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    from tokenizers import Tokenizer
+
+    pick = random.Random(2)
+    letters = [*"abXs'treldvm .,!-_\n\t\xa0019²ªßéÉÿ×ñΣςİı<|>\u0301中👍\x00\xad", "<|endoftext|>", "<|startoftext|>", "'s", "'RE"]
+    texts = ["", " ", *("".join(pick.choices(letters, k=pick.randrange(40))) for _ in range(3000))]  # random characters made up for the test
+    whole = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u2").tolist() for x in token_shards.WordTokenizer(TOKENIZER).encode(texts)] == [x.ids for x in whole]
+
+
+def test_each_part_of_words_is_merged_once():
+    words, merged = token_shards.WordTokenizer(TOKENIZER), []
+    merge = words.merge
+    words.merge = lambda part: merged.append(part) or merge(part)
+    words.encode(["Harbour, harbour. (harbour) harbour's", "HARBOUR, harbour-harbour"])
+    assert sorted(merged) == sorted(["harbour", ",", ".", "(", ")", "'s", "-"])
+
+
 def test_boundaries_select_like_a_plain_list():
     pick = np.random.default_rng(1)
     for n, most in ((1, 1), (200, 3), (1000, 5000)):
