@@ -24,7 +24,7 @@ from eventlens.session import work_dir
 
 END_ID = 1
 SHARD_BYTES = 8 << 20
-CACHED_WORDS = 1_000_000  # about 200 MB
+CACHED_WORDS = 600_000  # about 120 MB; a dict takes twice the room from 700,000 on
 MARK = "<|endoftext|>"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PLAIN = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")  # without "<", which may begin a special token
@@ -94,6 +94,7 @@ class WordTokenizer:
         """Only the distinct words of ``texts`` become Python objects; Arrow cuts and joins the rest."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+        pa.default_memory_pool().release_unused()  # what the last call cut and joined
         words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
         places = words.flatten().dictionary_encode()
         # Words hold no space. So one long string gives them all, faster than one by one.
@@ -172,9 +173,9 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, id_col: str = "doc_
             return pa.RecordBatch.from_pylist([row | dict(zip(("low_bits", "low", "high"), encode_boundaries(ends), strict=True))], SHARDS)
 
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                some = batch.slice(i, 256)
-                for doc_id, found in zip(some["id"].to_pylist(), words.encode(some["text"].to_pylist()), strict=True):
+            for i in range(0, len(batch), 1024):
+                some = batch.slice(i, 1024)
+                for doc_id, found in zip(some["id"].to_pylist(), words.encode(some["text"]), strict=True):
                     ids.append(found + end)
                     doc_ids.append(doc_id)
                     size += len(ids[-1])

@@ -7,6 +7,7 @@ import re
 import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -68,6 +69,11 @@ def test_words_are_encoded_as_in_whole_texts():
     assert [np.frombuffer(x, "<u2").tolist() for x in token_shards.WordTokenizer(TOKENIZER).encode(texts)] == [x.ids for x in whole]
 
 
+def test_a_slice_of_a_column_is_encoded_like_a_list():
+    words, texts = token_shards.WordTokenizer(TOKENIZER), ["left out", "one two", "", "two\none", "left out"]
+    assert words.encode(pa.array(texts).slice(1, 3)) == words.encode(texts[1:4])
+
+
 def test_each_part_of_words_is_merged_once():
     words, merged = token_shards.WordTokenizer(TOKENIZER), []
     merge = words.merge
