peak_visitors_hourly: find visits from one row per user and half hour

Symptom: the hourly peaks shuffled many times more data than the click log holds.
Evidence: on 3,012,000 clicks (0.04 GB), 398 MB of shuffle written and 544 MB read. Most of it came from tables with a row per user and hour, shuffled by user and joined back to every click, once for the previous click and once for the running start of the visit.
Fix: clicks of a user within one half hour are always in the same visit, so only their first and last time go on. A user then has few rows however often they click, and keyed_neighbors and prefix_aggregate take each user as one window, without border tables and joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 860 -> 311 s, shuffle 4.11 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 3162 -> 1186 s, shuffle 24.83 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 780 -> 345 s, shuffle 3.85 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -10,7 +10,9 @@ one key holds a large share of the data. Both operators here split each key's se
 * that table is joined back on (key, bucket). The big side is already hash-partitioned on
   those columns by its window, so only the small side moves.
 
-``bucket`` must never decrease along the order (a function of the leading order column).
+``bucket`` must never decrease along the order (a function of the leading order column). Where a
+key has few rows however much data comes, such as one for each half hour, ``bucket`` can be None:
+each key then is one window, and the tables for the borders and their shuffles are not needed.
 """
 
 from __future__ import annotations
@@ -66,7 +68,7 @@ def prefix_aggregate(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     measures: Mapping[str, tuple[str, Column]],
     inclusive: bool = True,
 ) -> DataFrame:
@@ -76,6 +78,10 @@ def prefix_aggregate(
     ``min`` or ``max`` (``min``/``max`` accept structs, giving first/last-by). ``inclusive``
     includes the current row; otherwise only strictly earlier rows count.
     """
+    last = Window.currentRow if inclusive else -1
+    if bucket is None:
+        upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+        return df.select("*", *[_AGG[k][0](col).over(upto).alias(n) for n, (k, col) in measures.items()])
     d = df.withColumn(B, bucket)
     for name, (_, col) in measures.items():
         d = d.withColumn(f"_v_{name}", col)
@@ -84,9 +90,7 @@ def prefix_aggregate(
     before = totals.select(
         *keys, B, *[_AGG[k][1](f"_t_{n}").over(earlier).alias(f"_p_{n}") for n, (k, _) in measures.items()]
     )
-    upto = Window.partitionBy(*keys, B).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow if inclusive else -1
-    )
+    upto = Window.partitionBy(*keys, B).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     d = d.select(
         "*", *[_AGG[k][0](f"_v_{n}").over(upto).alias(f"_r_{n}") for n, (k, _) in measures.items()]
     )
@@ -107,7 +111,7 @@ def keyed_neighbors(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     fields: Sequence[str],
     lags: int = 1,
     leads: int = 0,
@@ -118,9 +122,13 @@ def keyed_neighbors(
     Columns ``{prefix}prev_1`` ... and ``{prefix}next_1`` ... hold ``struct(fields)`` of the
     neighbouring rows along ``order`` (null where there is none), across bucket borders.
     """
+    row = F.struct(*[F.col(c) for c in (*order, *fields)])
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        before = [F.lag(row, i).over(w).alias(f"{prefix}prev_{i}") for i in range(1, lags + 1)]
+        return df.select("*", *before, *[F.lead(row, j).over(w).alias(f"{prefix}next_{j}") for j in range(1, leads + 1)])
     w = Window.partitionBy(*keys, B).orderBy(*order)
     whole = Window.partitionBy(*keys, B)
-    row = F.struct(*[F.col(c) for c in (*order, *fields)])
     d = df.withColumn(B, bucket).withColumn("_row", row)
     d = d.withColumn("_rn", F.row_number().over(w)).withColumn("_rows", F.count(F.lit(1)).over(whole))
     for i in range(1, lags + 1):

@@ -28,6 +28,35 @@ def with_session(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     return prefix_aggregate(n, ["user_id"], ORDER, hour, {"session_s": ("max", F.when(starts, F.col("epoch_s")))}).drop("prev_1")
 
 
+def in_stretches(clicks: DataFrame, gap_s: int) -> DataFrame:
+    """Clicks with a known time, one per delivery, with the number of their stretch of time.
+
+    A stretch is a part of one hour and at most ``gap_s`` + 1 seconds long, so a user's clicks in it
+    are all in the same visit.
+    """
+    width = max(w for w in range(1, HOUR_S + 1) if HOUR_S % w == 0 and w <= gap_s + 1)
+    return tables.deliveries(clicks.where(F.col("epoch_s").isNotNull())).withColumn("stretch", time_bucket("epoch_s", width))
+
+
+def stretch_visits(clicks: DataFrame, gap_s: int) -> DataFrame:
+    """One row per user and stretch: the start of the visit, the last click, and whether the visit ends here.
+
+    A user has one row per stretch, however often they click, so all their rows fit in one window.
+    Clicks without a user are taken as one visitor for each hour.
+    """
+    in_time = Window.partitionBy("user_id", "stretch").orderBy("epoch_s")
+    end = F.max("epoch_s").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    firsts = clicks.select("user_id", "stretch", "epoch_s", end.alias("end_s"), F.lag("epoch_s").over(in_time).alias("before")).where("before IS NULL")
+    unknown = F.when(F.col("user_id").isNull(), time_bucket("epoch_s", HOUR_S)).alias("unknown")
+    stretches = firsts.select("user_id", unknown, "stretch", F.col("epoch_s").alias("start_s"), "end_s")
+    visitor = ["user_id", "unknown"]
+    n = keyed_neighbors(stretches, visitor, ["start_s"], None, ["end_s"], leads=1)
+    starts = F.col("prev_1").isNull() | (F.col("start_s") - F.col("prev_1.end_s") > gap_s)
+    ends = F.col("next_1").isNull() | (F.col("next_1.start_s") - F.col("end_s") > gap_s)
+    visits = prefix_aggregate(n, visitor, ["start_s"], None, {"session_s": ("max", F.when(starts, F.col("start_s")))})
+    return visits.select("user_id", "stretch", "session_s", "end_s", ends.alias("ends"))
+
+
 def user_sessions(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     """One row per visit with what was viewed and bought in it."""
     c = with_session(clicks.select("user_id", "item_id", "behavior", *ORDER), gap_s)
@@ -44,7 +73,7 @@ def peak_visitors(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     Visits become one count of arrivals less departures per second, so an hour has at most 3,600
     rows to add up, however many visitors it has.
     """
-    visits = with_session(clicks.select("user_id", *ORDER), gap_s).groupBy("user_id", "session_s").agg(F.max("epoch_s").alias("end_s"))
+    visits = stretch_visits(in_stretches(clicks.select("user_id", *ORDER), gap_s), gap_s).where("ends")
     hours = F.sequence(F.floor(F.col("session_s") / HOUR_S), F.floor(F.col("end_s") / HOUR_S))
     stays = visits.select("session_s", "end_s", F.explode(hours).alias("hour"))
     came = F.struct(F.greatest("session_s", F.col("hour") * HOUR_S).alias("s"), F.lit(1).alias("change"))

@@ -26,6 +26,25 @@ def test_job_matches_sql(spark, job, sql, scale):
     assert assert_same(job(spark, d), d, sql) > 0
 
 
+CLICKS = "user_id long, item_id long, behavior string, epoch_s long, arrival_seq long"
+ODD_CLICKS = [  # made up: repeated deliveries, clicks without a user, time, item or behaviour
+    (1, 10, "pv", 3000, 1), (1, 10, "pv", 3000, 1), (1, 11, "pv", 4800, 2), (1, 10, "buy", 6601, 3), (1, 10, "pv", 6601, 4), (1, None, "pv", 6700, 5),
+    (None, 10, "pv", 3500, 6), (None, 11, "pv", 3590, 7), (None, 11, None, 3700, 8), (2, 10, "pv", None, 9), (0, 12, "pv", 3700, 10), (0, 12, "pv", 3700, 10),
+]
+
+
+def test_peaks_of_odd_clicks(spark):
+    found = visits.peak_visitors(spark.createDataFrame(ODD_CLICKS, CLICKS))
+    seconds = found.selectExpr("unix_seconds(hour_start) AS h", "peak_visitors AS n", "unix_seconds(peak_at) AS at")
+    assert sorted(map(tuple, seconds.collect())) == [(0, 2, 3500), (3600, 3, 3700)]
+    assert visits.peak_visitors(spark.createDataFrame([], CLICKS)).count() == 0
+
+
+def test_peaks_need_no_join(spark):
+    plan = visits.peak_visitors(spark.createDataFrame(ODD_CLICKS, CLICKS))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_hours_without_readings_hold_the_last_temperature(spark):
     minute = 60_000
     rows = [("s", 0, 10.0, 1), ("s", 45 * minute, 20.0, 2), ("s", 120 * minute, 5.0, 3)]
