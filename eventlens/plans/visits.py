user_sessions: give clicks the start of their visit in one join

Symptom: building visits shuffled many times more data than the click log holds.
Evidence: on 3,012,000 clicks (0.04 GB), 593 MB of shuffle written and 691 MB read. The clicks were joined to two tables with a row per user and hour, and those were shuffled by user and back.
Fix: the start of each visit comes from one row per user and half hour, as in peak_visitors_hourly, and reaches the clicks in a single join. That join spreads a busy user over their half hours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 992 -> 701 s, shuffle 6.28 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 705 MB; at 6 GB of input CPU 4229 -> 2656 s, shuffle 38.79 -> 25.93 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.94 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 785 -> 679 s, shuffle 5.81 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 705 MB.

@@ -19,15 +19,6 @@ HOUR_S = 3600
 ORDER = ["epoch_s", "arrival_seq"]
 
 
-def with_session(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
-    """Add ``session_s``, the start of the visit: clicks more than ``gap_s`` apart are different visits."""
-    timed = tables.deliveries(clicks.where(F.col("epoch_s").isNotNull()))
-    hour = time_bucket("epoch_s", HOUR_S)
-    n = keyed_neighbors(timed, ["user_id"], ORDER, hour, [])
-    starts = F.col("prev_1").isNull() | (F.col("epoch_s") - F.col("prev_1.epoch_s") > gap_s)
-    return prefix_aggregate(n, ["user_id"], ORDER, hour, {"session_s": ("max", F.when(starts, F.col("epoch_s")))}).drop("prev_1")
-
-
 def in_stretches(clicks: DataFrame, gap_s: int) -> DataFrame:
     """Clicks with a known time, one per delivery, with the number of their stretch of time.
 
@@ -59,7 +50,11 @@ def stretch_visits(clicks: DataFrame, gap_s: int) -> DataFrame:
 
 def user_sessions(clicks: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     """One row per visit with what was viewed and bought in it."""
-    c = with_session(clicks.select("user_id", "item_id", "behavior", *ORDER), gap_s)
+    timed = in_stretches(clicks.select("user_id", "item_id", "behavior", *ORDER), gap_s)
+    starts = stretch_visits(timed, gap_s).select(F.col("user_id").alias("visitor"), F.col("stretch").alias("part"), "session_s")
+    same = F.col("user_id").eqNullSafe(F.col("visitor")) & (F.col("stretch") == F.col("part"))
+    # Of different clicks with one arrival_seq, either may be kept each time: no click is lost for it.
+    c = timed.join(starts, same, "left").withColumn("session_s", F.coalesce("session_s", "epoch_s"))
     viewed = F.col("behavior") == "pv"
     out = c.groupBy("user_id", "session_s").agg(
         F.max("epoch_s").alias("end_s"), F.count("*").alias("events"), F.count_if(viewed).alias("views"),

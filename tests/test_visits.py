@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -45,6 +46,20 @@ def test_peaks_need_no_join(spark):
     assert "Join" not in plan
 
 
+def test_sessions_of_odd_clicks(spark):
+    found = visits.user_sessions(spark.createDataFrame(ODD_CLICKS, CLICKS))
+    rows = found.selectExpr("user_id", "unix_seconds(session_start)", "unix_seconds(session_end)", "events", "views", "items", "buys").collect()
+    assert set(map(tuple, rows)) == {
+        (1, 3000, 4800, 2, 2, 2, 0), (1, 6601, 6700, 3, 2, 1, 1), (None, 3500, 3590, 2, 2, 2, 0), (None, 3700, 3700, 1, 0, 0, 0), (0, 3700, 3700, 1, 1, 1, 0)}
+    assert len(rows) == 5
+    assert visits.user_sessions(spark.createDataFrame([], CLICKS)).count() == 0
+
+
+def test_sessions_are_joined_to_clicks_once(spark):
+    plan = visits.user_sessions(spark.createDataFrame(ODD_CLICKS, CLICKS))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\w+Join ", plan)) == 1
+
+
 def test_hours_without_readings_hold_the_last_temperature(spark):
     minute = 60_000
     rows = [("s", 0, 10.0, 1), ("s", 45 * minute, 20.0, 2), ("s", 120 * minute, 5.0, 3)]
