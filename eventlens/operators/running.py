running_window_visitors: join first arrivals without moving page views

Symptom: the running visitor count shuffled many times more data than the click log holds.
Evidence: on 3,012,000 clicks (0.04 GB), 232 MB of shuffle written and 333 MB read. All page views were shuffled to find their first-arrival flags, once for the count and once more for the totals of arrival ranges; sizing the ranges dropped copies a second time.
Fix: the flags are joined by arrival_seq, by which page views are already spread after copies are dropped. The ranges are sized from the log as it is, and their totals come from the flags alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 839 -> 488 s, shuffle 2.31 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.74 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 587 MB; at 6 GB of input CPU 4325 -> 1606 s, shuffle 13.35 -> 6.33 GB, spill 0.99 -> 0.05 GB, read 3.11 -> 4.44 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 839 -> 675 MB; with hot keys, at 1 GB of input CPU 784 -> 496 s, shuffle 2.20 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 587 MB.

@@ -71,12 +71,15 @@ def prefix_aggregate(
     bucket: Column | None,
     measures: Mapping[str, tuple[str, Column]],
     inclusive: bool = True,
+    totals_of: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per key along ``order``.
 
     ``measures`` maps an output name to ``(kind, column)`` with kind ``sum``, ``count``,
     ``min`` or ``max`` (``min``/``max`` accept structs, giving first/last-by). ``inclusive``
-    includes the current row; otherwise only strictly earlier rows count.
+    includes the current row; otherwise only strictly earlier rows count. ``totals_of`` gives the
+    totals per bucket where other rows are cheaper to read than ``df``: they need the same keys,
+    buckets and totals.
     """
     last = Window.currentRow if inclusive else -1
     if bucket is None:
@@ -86,6 +89,8 @@ def prefix_aggregate(
     for name, (_, col) in measures.items():
         d = d.withColumn(f"_v_{name}", col)
     totals = d.groupBy(*keys, B).agg(*[_AGG[k][0](f"_v_{n}").alias(f"_t_{n}") for n, (k, _) in measures.items()])
+    if totals_of is not None:
+        totals = totals_of.groupBy(*keys, bucket.alias(B)).agg(*[_AGG[k][0](col).alias(f"_t_{n}") for n, (k, col) in measures.items()])
     earlier = Window.partitionBy(*keys).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
         *keys, B, *[_AGG[k][1](f"_t_{n}").over(earlier).alias(f"_p_{n}") for n, (k, _) in measures.items()]

@@ -101,15 +101,20 @@ def running_window_visitors(clicks: DataFrame, bits: int = DEFAULT_BITS, rows_pe
 
     A position counts from its first arrival in the hour, so the running count is a running
     sum of first-arrival flags per hour, computed over arrival ranges (see
-    :func:`~eventlens.operators.running.prefix_aggregate`).
+    :func:`~eventlens.operators.running.prefix_aggregate`). Copies are dropped by ``arrival_seq``, and
+    the flags are joined by it, so page views stay where they are for the join.
     """
-    pv = page_view_rows(clicks.select("user_id", "behavior", "epoch_s", "arrival_seq"))
-    pv = pv.withColumn("_hour", (F.floor(F.col("epoch_s") / HOUR_S) + 1) * HOUR_S).withColumn(
-        "_pos", bitmap_position("user_id", bits))
-    firsts = pv.groupBy("_hour", "_pos").agg(F.min("arrival_seq").alias("arrival_seq")).withColumn("_first", F.lit(1))
-    flagged = pv.join(firsts, ["_hour", "_pos", "arrival_seq"], "left")
-    out = prefix_aggregate(flagged, ["_hour"], ["arrival_seq"], seq_bucket(flagged, "arrival_seq", rows_per_bucket),
-                           {"visitors": ("count", F.col("_first"))})
+    hour = ((F.floor(F.col("epoch_s") / HOUR_S) + 1) * HOUR_S).alias("_hour")
+    pv = page_view_rows(clicks.select("user_id", "behavior", "epoch_s", "arrival_seq")).select("user_id", hour, "arrival_seq")
+    known = pv.where("user_id IS NOT NULL AND _hour IS NOT NULL")
+    firsts = known.groupBy("_hour", bitmap_position("user_id", bits).alias("_pos")).agg(F.min("arrival_seq").alias("arrival_seq"))
+    flags = firsts.where("arrival_seq IS NOT NULL").select("_hour", "arrival_seq", F.lit(1).alias("_first"))
+    flagged = pv.join(flags.drop("_hour"), "arrival_seq", "left")
+    # Each range of an hour needs a total, also one without a first arrival. Copies do not change it.
+    seen = _pv(clicks)
+    ranges = seen.select(hour, "arrival_seq").unionByName(flags, allowMissingColumns=True)
+    out = prefix_aggregate(flagged, ["_hour"], ["arrival_seq"], seq_bucket(seen, "arrival_seq", rows_per_bucket),
+                           {"visitors": ("count", F.col("_first"))}, totals_of=ranges)
     return out.select("arrival_seq", F.timestamp_seconds("_hour").alias("window_end"), "user_id", "visitors")
 
 

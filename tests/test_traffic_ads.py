@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -37,6 +38,34 @@ def test_job_matches_sql(spark, job, sql, scale):
     assert_same(job(spark, d), d, sql)
 
 
+def odd_views(spark):
+    """Made-up page views: repeated deliveries, views without a user or arrival number, hours in many arrival ranges."""
+    rows = [(s % 7, 5, 1, "pv", 3600 * (s % 3), s) for s in range(100)] + [(s % 9, 5, 1, "pv", 60, s) for s in range(100, 130)]
+    rows += [(3, 5, 1, "pv", 0, 3), (None, 5, 1, "pv", 10, 130), (8, 5, 1, "pv", 10, None), (8, 5, 1, "buy", 10, 131), (8, 5, 1, "pv", None, 132)]
+    return rows, spark.createDataFrame(rows, "user_id long, item_id long, category_id int, behavior string, epoch_s long, arrival_seq long")
+
+
+@pytest.mark.parametrize("rows_per_bucket", [4, 1000])
+def test_running_visitors_of_odd_views(spark, rows_per_bucket):
+    rows, clicks = odd_views(spark)
+    expected, seen = [(None, 3600, 8, 0)], {}
+    for user, _, _, behavior, at, seq in sorted({r for r in rows if r[5] is not None}, key=lambda r: r[5]):
+        if behavior == "pv" and at is not None:
+            users = seen.setdefault(at // 3600, set())
+            users |= {user} - {None}
+            expected.append((seq, (at // 3600 + 1) * 3600, user, len(users)))
+    found = traffic.running_window_visitors(clicks, rows_per_bucket=rows_per_bucket)
+    found = found.selectExpr("arrival_seq", "unix_seconds(window_end)", "user_id", "visitors").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
+def test_running_visitors_move_page_views_twice(spark):
+    """Once to drop copies and once to count; the join with first arrivals needs no move of its own."""
+    plan = traffic.running_window_visitors(odd_views(spark)[1])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_hour" in plan
+    assert not re.search(r"Exchange hashpartitioning\(_hour#\w+, _pos#\w+, arrival_seq", plan)
+
+
 def test_bitmap_hash_examples(spark):
     from pyspark.sql import functions as F
 
